@@ -78,7 +78,7 @@ def first_order_items(raw: DataFrame) -> DataFrame:
 
 
 def resolved_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """Silver order columns plus ``raw_name``, ``matched_by`` and file order.
+    """Silver order columns plus ``raw_name``, ``matched_by``, raw ``order_ref`` and file order.
 
     The buyer is looked up first by the surname-first spelling swapped round,
     then by the name as written (both exact and case-sensitive); the swapped
@@ -102,6 +102,7 @@ def resolved_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
         blank_to_null(F.lower(F.col("status"))).alias("status"),
         F.col("customer_name").alias("raw_name"),
         F.col("matched_by"),
+        F.col("order_ref"),
         F.col(SOURCE_FILE),
         F.col(FILE_POSITION),
     )
