@@ -47,6 +47,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .options(header="true", quote='"', escape='"', quoteAll="false", emptyValue="", nullValue="")
+        .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .option("lineSep", "\n")
         .csv(path)
     )
