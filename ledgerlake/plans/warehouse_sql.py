@@ -265,6 +265,229 @@ UNION ALL SELECT 'orders', count(*), count(*) FILTER (WHERE coalesce(trim(order_
 UNION ALL SELECT 'order_items', count(*), count(*) FILTER (WHERE coalesce(trim(item_ref), '') = '') FROM src_order_items
 """
 
+CITY_REVENUE_SQL = _q("""
+SELECT c.city, CAST(sum(f.money) AS DOUBLE) AS revenue, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders
+FROM fact f JOIN silver_customers c ON c.customer_id = f.customer_id GROUP BY c.city
+""")
+
+CUSTOMER_TYPE_REVENUE_SQL = _q("""
+SELECT c.type, CAST(year(f.date) AS VARCHAR) || ' Q' || CAST(quarter(f.date) AS VARCHAR) AS period,
+       CAST(sum(f.money) AS DOUBLE) AS revenue, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers
+FROM fact f JOIN silver_customers c ON c.customer_id = f.customer_id
+WHERE f.date IS NOT NULL GROUP BY 1, 2
+""")
+
+REGISTRATION_COHORT_REVENUE_SQL = _q("""
+SELECT CAST(year(c.registration_date) AS BIGINT) AS cohort_year, CAST(year(f.date) AS BIGINT) AS sale_year,
+       CAST(sum(f.money) AS DOUBLE) AS revenue, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers
+FROM fact f JOIN silver_customers c ON c.customer_id = f.customer_id
+WHERE f.date IS NOT NULL GROUP BY 1, 2
+""")
+
+STORE_REVENUE_RANK_BY_REGION_SQL = _q("""
+, totals AS (
+    SELECT s.region, s.store_id, sum(f.money) AS revenue
+    FROM fact f JOIN silver_stores s ON s.store_id = f.store_id GROUP BY s.region, s.store_id
+)
+SELECT region, store_id, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(rank() OVER (PARTITION BY region ORDER BY revenue DESC NULLS LAST) AS BIGINT) AS rank_in_region
+FROM totals
+""")
+
+TOP_CUSTOMERS_BY_STORE_SQL = _q("""
+, totals AS (
+    SELECT store_id, customer_id, sum(money) AS revenue FROM fact
+    WHERE store_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY store_id, customer_id
+)
+SELECT * FROM (
+    SELECT store_id, customer_id, CAST(revenue AS DOUBLE) AS revenue,
+           CAST(rank() OVER (PARTITION BY store_id ORDER BY revenue DESC NULLS LAST) AS BIGINT) AS rank_in_store
+    FROM totals
+) WHERE rank_in_store <= 3
+""")
+
+REGION_STATUS_BREAKDOWN_SQL = _q("""
+SELECT s.region, o.status, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders
+FROM fact f JOIN silver_orders o ON o.order_id = f.order_id JOIN silver_stores s ON s.store_id = f.store_id
+WHERE o.status IS NOT NULL GROUP BY 1, 2
+""")
+
+AVERAGE_ORDER_VALUE_BY_MONTH_SQL = _q("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(money) AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(round(CAST(sum(money) AS DECIMAL(38,10)) / count(DISTINCT order_id), 2) AS DOUBLE) AS avg_order_value
+FROM fact WHERE date IS NOT NULL GROUP BY 1
+""")
+
+BASKET_SIZE_DISTRIBUTION_SQL = _q("""
+, per AS (SELECT order_id, count(*) AS lines, sum(quantity) AS units FROM fact GROUP BY order_id)
+SELECT CAST(lines AS BIGINT) AS lines, CAST(count(*) AS BIGINT) AS orders, CAST(sum(units) AS BIGINT) AS units
+FROM per GROUP BY lines
+""")
+
+STORE_MONTHLY_REVENUE_SQL = _q("""
+SELECT store_id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(money) AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM fact WHERE date IS NOT NULL AND store_id IS NOT NULL GROUP BY 1, 2
+""")
+
+PRODUCT_MARGIN_SQL = _q("""
+SELECT p.product_id, p.title, CAST(sum(f.money) AS DOUBLE) AS revenue,
+       CAST(sum(f.quantity * CAST(p.cost AS DECIMAL(24,10))) AS DOUBLE) AS cost_of_goods,
+       CAST(sum(f.money) - sum(f.quantity * CAST(p.cost AS DECIMAL(24,10))) AS DOUBLE) AS margin
+FROM fact f JOIN silver_products p ON p.product_id = f.product_id GROUP BY p.product_id, p.title
+""")
+
+CUSTOMER_QUARTER_ACTIVITY_SQL = _q("""
+SELECT customer_id, CAST(count(DISTINCT year(date) * 4 + quarter(date)) AS BIGINT) AS quarters,
+       min(date) AS first_date, max(date) AS last_date, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM fact WHERE customer_id IS NOT NULL AND date IS NOT NULL GROUP BY customer_id
+""")
+
+NEW_VS_RETURNING_CUSTOMERS_BY_MONTH_SQL = _q("""
+, active AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', date) AS DATE) AS month
+    FROM fact WHERE customer_id IS NOT NULL AND date IS NOT NULL
+)
+, firsts AS (SELECT customer_id, min(month) AS first_month FROM active GROUP BY customer_id)
+SELECT a.month, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE a.month = f.first_month) AS BIGINT) AS new_buyers,
+       CAST(count(*) FILTER (WHERE a.month <> f.first_month) AS BIGINT) AS returning_buyers
+FROM active a JOIN firsts f USING (customer_id) GROUP BY a.month
+""")
+
+REGION_QUARTER_SHARE_SQL = _q("""
+, totals AS (
+    SELECT CAST(year(f.date) AS VARCHAR) || ' Q' || CAST(quarter(f.date) AS VARCHAR) AS period, s.region,
+           sum(f.money) AS revenue
+    FROM fact f JOIN silver_stores s ON s.store_id = f.store_id
+    WHERE f.date IS NOT NULL AND f.store_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT period, region, CAST(revenue AS DOUBLE) AS revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY period) <> 0
+            THEN CAST(round(100 * CAST(revenue AS DECIMAL(38,10)) / sum(revenue) OVER (PARTITION BY period), 2) AS DOUBLE)
+       END AS share_pct
+FROM totals
+""")
+
+LATEST_SALE_DATE_SQL = _q("""
+SELECT max(date) AS max_date, CAST(year(max(date)) * 4 + quarter(max(date)) AS BIGINT) AS max_quarter_index FROM fact
+""")
+
+LATEST_QUARTER_SALES_SQL = _q("""
+SELECT * FROM fact_sales
+WHERE year(date) * 4 + quarter(date) = (SELECT max(year(date) * 4 + quarter(date)) FROM fact_sales)
+""")
+
+TRAILING_YEAR_SALES_SQL = _q("""
+SELECT * FROM fact_sales WHERE date >= (SELECT max(date) - INTERVAL 12 MONTH FROM fact_sales)
+""")
+
+ENRICHED_SALES_SQL = _q("""
+SELECT f.item_id, f.order_id, f.date, c.name AS customer_name, c.type AS customer_type, p.title AS product,
+       p.category, s.region, f.quantity, f.revenue
+FROM fact_sales f
+JOIN silver_customers c ON c.customer_id = f.customer_id
+JOIN silver_products p ON p.product_id = f.product_id
+JOIN silver_stores s ON s.store_id = f.store_id
+""")
+
+ORPHAN_ORDER_LINES_SQL = _q("""
+SELECT * FROM silver_order_items i WHERE NOT EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id = i.order_id)
+""")
+
+ORDERS_WITHOUT_LINES_SQL = _q("""
+SELECT * FROM silver_orders o WHERE NOT EXISTS (SELECT 1 FROM silver_order_items i WHERE i.order_id = o.order_id)
+""")
+
+DUPLICATE_ORDER_REJECTS_SQL = _q("""
+, ranked_orders AS (
+    SELECT *, row_number() OVER (PARTITION BY order_ref ORDER BY pos) AS occurrence,
+           first_value(customer_name) OVER w AS k1, first_value(store_ref) OVER w AS k2,
+           first_value(order_date) OVER w AS k3, first_value(status) OVER w AS k4
+    FROM raw_orders WHERE trim(order_ref) <> ''
+    WINDOW w AS (PARTITION BY order_ref ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+, ranked_items AS (
+    SELECT *, row_number() OVER (PARTITION BY item_ref ORDER BY pos) AS occurrence,
+           first_value(order_ref) OVER w AS k1, first_value(product) OVER w AS k2,
+           first_value(qty) OVER w AS k3, first_value(price) OVER w AS k4
+    FROM raw_items WHERE trim(item_ref) <> ''
+    WINDOW w AS (PARTITION BY item_ref ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT 'orders' AS source, order_ref AS raw_key, CAST(pos AS BIGINT) AS file_position,
+       (customer_name IS NOT DISTINCT FROM k1 AND store_ref IS NOT DISTINCT FROM k2
+        AND order_date IS NOT DISTINCT FROM k3 AND status IS NOT DISTINCT FROM k4) AS exact_copy
+FROM ranked_orders WHERE occurrence > 1
+UNION ALL
+SELECT 'order_items', item_ref, CAST(pos AS BIGINT),
+       (order_ref IS NOT DISTINCT FROM k1 AND product IS NOT DISTINCT FROM k2
+        AND qty IS NOT DISTINCT FROM k3 AND price IS NOT DISTINCT FROM k4)
+FROM ranked_items WHERE occurrence > 1
+""")
+
+PARSE_ORDER_DATES_SQL = _q("""
+SELECT CAST(pos AS BIGINT) AS file_position, order_date AS raw_date,
+       CASE WHEN order_date LIKE '__/__/____' THEN CAST(strptime(order_date, '%d/%m/%Y') AS DATE)
+            WHEN order_date LIKE '____-__-__' THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS order_date
+FROM raw_orders
+""")
+
+COERCE_LINE_QUANTITIES_SQL = _q("""
+SELECT CAST(pos AS BIGINT) AS file_position, qty AS raw_qty,
+       coalesce(TRY_CAST(round(TRY_CAST(trim(qty) AS DECIMAL(24,10)), 0) AS INTEGER), 1) AS quantity
+FROM raw_items
+""")
+
+LINE_REVENUE_SQL = _q("""
+, typed AS (
+    SELECT pos, coalesce(TRY_CAST(round(TRY_CAST(trim(qty) AS DECIMAL(24,10)), 0) AS INTEGER), 1) AS quantity,
+           TRY_CAST(trim(price) AS DECIMAL(24,10)) AS price
+    FROM raw_items
+)
+SELECT CAST(pos AS BIGINT) AS file_position, quantity, CAST(price AS DOUBLE) AS price,
+       CAST(round(CAST(quantity AS DECIMAL(11,0)) * price, 2) AS DOUBLE) AS revenue
+FROM typed
+""")
+
+REPAIR_STORE_REFS_SQL = _q("""
+SELECT CAST(pos AS BIGINT) AS file_position, store_ref AS raw_store,
+       CASE WHEN regexp_matches(trim(split_part(store_ref, '.', 1)), '^[+-]?[0-9]+$')
+            THEN TRY_CAST(trim(split_part(store_ref, '.', 1)) AS BIGINT) END AS store_id
+FROM raw_orders
+""")
+
+SWAP_CUSTOMER_NAMES_SQL = _q("""
+SELECT CAST(pos AS BIGINT) AS file_position, customer_name AS raw_name,
+       trim(split_part(customer_name, ' ', 2) || ' ' || split_part(customer_name, ' ', 1)) AS swapped_name
+FROM raw_orders
+""")
+
+PARSE_REGISTRATION_DATES_SQL = _q("""
+SELECT CAST(pos AS BIGINT) AS file_position, registration_date AS raw_date,
+       CASE WHEN registration_date LIKE '____-__-__'
+                THEN CAST(try_strptime(registration_date, '%Y-%m-%d') AS DATE)
+            WHEN registration_date LIKE '__.__.____' OR registration_date LIKE '__.__.____ '
+                THEN CAST(strptime(substr(registration_date, 1, 10), '%d.%m.%Y') AS DATE) END AS registration_date
+FROM raw_customers
+""")
+
+PRODUCT_TITLE_COLLISIONS_SQL = _q("""
+SELECT title, CAST(count(*) AS BIGINT) AS rows, list_sort(list_distinct(list(product_id))) AS product_ids
+FROM silver_products WHERE title IS NOT NULL GROUP BY title HAVING count(*) >= 2
+""")
+
+CUSTOMER_NAME_COLLISIONS_SQL = _q("""
+SELECT name, CAST(count(*) AS BIGINT) AS rows, list_sort(list_distinct(list(customer_id))) AS customer_ids
+FROM silver_customers WHERE name IS NOT NULL GROUP BY name HAVING count(*) >= 2
+""")
+
+STORE_KEY_CONFLICTS_SQL = _q("""
+SELECT store_id, CAST(count(*) AS BIGINT) AS rows, list_sort(list_distinct(list(region))) AS regions
+FROM silver_stores GROUP BY store_id HAVING count(*) >= 2
+""")
+
 ORACLE_SQL = {
     "silver_customers": SILVER_CUSTOMERS_SQL,
     "silver_stores": SILVER_STORES_SQL,
@@ -293,4 +516,33 @@ ORACLE_SQL = {
     "basket_product_id_pairs": BASKET_PRODUCT_ID_PAIRS_SQL,
     "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
     "blank_key_rejects": BLANK_KEY_REJECTS_SQL,
+    "city_revenue": CITY_REVENUE_SQL,
+    "customer_type_revenue": CUSTOMER_TYPE_REVENUE_SQL,
+    "registration_cohort_revenue": REGISTRATION_COHORT_REVENUE_SQL,
+    "store_revenue_rank_by_region": STORE_REVENUE_RANK_BY_REGION_SQL,
+    "top_customers_by_store": TOP_CUSTOMERS_BY_STORE_SQL,
+    "region_status_breakdown": REGION_STATUS_BREAKDOWN_SQL,
+    "average_order_value_by_month": AVERAGE_ORDER_VALUE_BY_MONTH_SQL,
+    "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
+    "store_monthly_revenue": STORE_MONTHLY_REVENUE_SQL,
+    "product_margin": PRODUCT_MARGIN_SQL,
+    "customer_quarter_activity": CUSTOMER_QUARTER_ACTIVITY_SQL,
+    "new_vs_returning_customers_by_month": NEW_VS_RETURNING_CUSTOMERS_BY_MONTH_SQL,
+    "region_quarter_share": REGION_QUARTER_SHARE_SQL,
+    "latest_sale_date": LATEST_SALE_DATE_SQL,
+    "latest_quarter_sales": LATEST_QUARTER_SALES_SQL,
+    "trailing_year_sales": TRAILING_YEAR_SALES_SQL,
+    "enriched_sales": ENRICHED_SALES_SQL,
+    "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
+    "orders_without_lines": ORDERS_WITHOUT_LINES_SQL,
+    "duplicate_order_rejects": DUPLICATE_ORDER_REJECTS_SQL,
+    "parse_order_dates": PARSE_ORDER_DATES_SQL,
+    "parse_registration_dates": PARSE_REGISTRATION_DATES_SQL,
+    "coerce_line_quantities": COERCE_LINE_QUANTITIES_SQL,
+    "line_revenue": LINE_REVENUE_SQL,
+    "repair_store_refs": REPAIR_STORE_REFS_SQL,
+    "swap_customer_names": SWAP_CUSTOMER_NAMES_SQL,
+    "product_title_collisions": PRODUCT_TITLE_COLLISIONS_SQL,
+    "customer_name_collisions": CUSTOMER_NAME_COLLISIONS_SQL,
+    "store_key_conflicts": STORE_KEY_CONFLICTS_SQL,
 }
