@@ -14,7 +14,7 @@ from ..functions.dates import month_start, quarter_index, quarter_label
 from ..functions.numbers import AMOUNT_DECIMAL, money_sum, percentage
 from ..operators.pairs import basket_items, pair_counts
 from ..operators.periods import latest_quarter, max_anchor, trailing_months
-from ..operators.ranking import rank_in_group, top_n_per_group
+from ..operators.ranking import distributed_rank, top_n_per_group
 from .gold import FACT_COLUMNS, Star
 
 
@@ -64,13 +64,29 @@ def customer_lifetime_value(star: Star) -> DataFrame:
     )
 
 
+def _per_customer(fact: DataFrame, *keys) -> DataFrame:
+    """Fact revenue reduced to (customer_id, *keys) before a customer-dimension join.
+
+    Partial aggregation shrinks line-grain rows to one per customer and key
+    ahead of the shuffle join; a customer listed twice in the dimension still
+    multiplies its totals, as a line-grain join would.
+    """
+    return fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id", *keys).agg(
+        money_sum("revenue").alias("_revenue")
+    )
+
+
+def _money(alias: str = "revenue"):
+    return F.sum("_revenue").cast("double").alias(alias)
+
+
 def registration_cohort_revenue(star: Star) -> DataFrame:
     """Revenue and buyers by registration year and sale year."""
-    joined = _dated(star).join(star.dim_customers.select("customer_id", "registration_date"), "customer_id")
-    return joined.groupBy(
-        F.year("registration_date").cast("long").alias("cohort_year"),
-        F.year("date").cast("long").alias("sale_year"),
-    ).agg(_revenue(), F.count_distinct("customer_id").alias("customers"))
+    per = _per_customer(_dated(star), F.year("date").cast("long").alias("sale_year"))
+    joined = per.join(star.dim_customers.select("customer_id", "registration_date"), "customer_id")
+    return joined.groupBy(F.year("registration_date").cast("long").alias("cohort_year"), "sale_year").agg(
+        _money(), F.count_distinct("customer_id").alias("customers")
+    )
 
 
 def average_order_value_by_month(star: Star) -> DataFrame:
@@ -107,17 +123,17 @@ def basket_size_distribution(star: Star) -> DataFrame:
 
 def customer_type_revenue(star: Star) -> DataFrame:
     """Quarterly revenue and buyers per customer type."""
-    joined = _dated(star).join(star.dim_customers.select("customer_id", "type"), "customer_id")
-    return joined.groupBy("type", quarter_label("date").alias("period")).agg(
-        _revenue(), F.count_distinct("customer_id").alias("customers")
-    )
+    per = _per_customer(_dated(star), quarter_label("date").alias("period"))
+    joined = per.join(star.dim_customers.select("customer_id", "type"), "customer_id")
+    return joined.groupBy("type", "period").agg(_money(), F.count_distinct("customer_id").alias("customers"))
 
 
 def city_revenue(star: Star) -> DataFrame:
     """All-time revenue, buyers and orders per customer city."""
-    joined = star.fact_sales.join(star.dim_customers.select("customer_id", "city"), "customer_id")
+    per = _per_customer(star.fact_sales, "order_id")
+    joined = per.join(star.dim_customers.select("customer_id", "city"), "customer_id")
     return joined.groupBy("city").agg(
-        _revenue(), F.count_distinct("customer_id").alias("customers"), F.count_distinct("order_id").alias("orders")
+        _money(), F.count_distinct("customer_id").alias("customers"), F.count_distinct("order_id").alias("orders")
     )
 
 
@@ -247,13 +263,17 @@ def latest_sale_date(star: Star) -> DataFrame:
 
 
 def store_revenue_rank_by_region(star: Star) -> DataFrame:
-    """All-time revenue per store, ranked within its region (ties share a rank)."""
+    """All-time revenue per store, ranked within its region (ties share a rank).
+
+    Regions are few and can each hold very many stores, so the rank is taken
+    from global positions rather than a window that sorts a region in one task.
+    """
     per_store = star.fact_sales.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(
         money_sum("revenue").alias("_revenue")
     )
     joined = star.dim_stores.select("store_id", "region").join(per_store, "store_id")
     totals = joined.groupBy("region", "store_id").agg(F.sum("_revenue").alias("_revenue"))
-    ranked = rank_in_group(totals, ["region"], [F.col("_revenue").desc_nulls_last()], "rank_in_region")
+    ranked = distributed_rank(totals, ["region"], "_revenue", ["store_id"], "rank_in_region")
     return ranked.select(
         "region", "store_id", F.col("_revenue").cast("double").alias("revenue"), "rank_in_region"
     )

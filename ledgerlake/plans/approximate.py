@@ -34,10 +34,13 @@ def approx_distinct_customers_by_month(star: Star, rsd: float = DISTINCT_RSD) ->
 
 def approx_order_value_quantiles_by_region(star: Star, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per store region: exact order count, approximate median and 90th percentile of order value."""
-    joined = star.fact_sales.where(F.col("revenue").isNotNull()).join(
-        star.dim_stores.select("store_id", "region"), "store_id"
+    per_store = (
+        star.fact_sales.where(F.col("revenue").isNotNull() & F.col("store_id").isNotNull())
+        .groupBy("order_id", "store_id")
+        .agg(money_sum("revenue").alias("_part"))
     )
-    orders = joined.groupBy("region", "order_id").agg(money_sum("revenue").cast("double").alias("value"))
+    joined = per_store.join(star.dim_stores.select("store_id", "region"), "store_id")
+    orders = joined.groupBy("region", "order_id").agg(F.sum("_part").cast("double").alias("value"))
     return orders.groupBy("region").agg(
         F.count(F.lit(1)).alias("orders"),
         F.percentile_approx("value", F.array(F.lit(0.5), F.lit(0.9)), accuracy).alias("_q"),

@@ -15,6 +15,7 @@ Two ways to get the fifteen tables:
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,40 +91,63 @@ def lazy_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(bronze=bronze, silver=silver_tables, gold=gold_layer(silver_tables))
 
 
+def write_tables(store: TableStore, layer: str, frames: dict[str, DataFrame], metrics=None) -> dict[str, DataFrame]:
+    """Write independent tables of one layer as concurrent Spark jobs.
+
+    Small dimension tables leave most of a cluster idle when written one
+    after another; submitting them together lets the scheduler share the
+    executors.  Any failure is raised once all submitted writes end.
+    """
+    metrics = metrics or {}
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {
+            name: pool.submit(store.write, layer, name, df, metrics=metrics.get(name)) for name, df in frames.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
+
+
 def stage_bronze(store: TableStore, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the raw exports unchanged (plus file positions) as bronze tables."""
-    return {name: store.write("bronze", name, raw[name]) for name in RAW_NAMES}
+    return write_tables(store, "bronze", {name: raw[name] for name in RAW_NAMES})
 
 
 def build_silver(store: TableStore, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the five silver tables, each from stored bronze (and silver) input."""
-    out = {
-        "customers": store.write("silver", "customers", silver.silver_customers(bronze["customers"])),
-        "stores": store.write("silver", "stores", silver.silver_stores(bronze["stores"])),
-        "products": store.write("silver", "products", silver.silver_products(bronze["products"])),
-    }
-    out["orders"] = store.write(
+    out = write_tables(
+        store,
         "silver",
-        "orders",
-        silver.silver_orders(bronze["orders"], out["customers"]),
-        metrics={"unresolved": F.count_if(F.col("customer_id").isNull())},
+        {
+            "customers": silver.silver_customers(bronze["customers"]),
+            "stores": silver.silver_stores(bronze["stores"]),
+            "products": silver.silver_products(bronze["products"]),
+        },
     )
-    warn_unresolved(int(store.metrics[("silver", "orders")]["unresolved"]))
-    out["order_items"] = store.write(
-        "silver", "order_items", silver.silver_order_items(bronze["order_items"], out["products"])
+    out.update(
+        write_tables(
+            store,
+            "silver",
+            {
+                "orders": silver.silver_orders(bronze["orders"], out["customers"]),
+                "order_items": silver.silver_order_items(bronze["order_items"], out["products"]),
+            },
+            metrics={"orders": {"unresolved": F.count_if(F.col("customer_id").isNull())}},
+        )
     )
-    return out
+    warn_unresolved(int(store.metrics[("silver", "orders")]["unresolved"]))
+    return {name: out[name] for name in RAW_NAMES}
 
 
 def build_gold(store: TableStore, silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the star schema from stored silver tables."""
-    out = {
-        "dim_customers": store.write("gold", "dim_customers", gold.dim_customers(silver_tables["customers"])),
-        "dim_products": store.write("gold", "dim_products", gold.dim_products(silver_tables["products"])),
-        "dim_stores": store.write("gold", "dim_stores", gold.dim_stores(silver_tables["stores"])),
-    }
-    out["fact_sales"] = store.write(
-        "gold", "fact_sales", gold.fact_sales(silver_tables["order_items"], silver_tables["orders"])
+    out = write_tables(
+        store,
+        "gold",
+        {
+            "dim_customers": gold.dim_customers(silver_tables["customers"]),
+            "dim_products": gold.dim_products(silver_tables["products"]),
+            "dim_stores": gold.dim_stores(silver_tables["stores"]),
+            "fact_sales": gold.fact_sales(silver_tables["order_items"], silver_tables["orders"]),
+        },
     )
     out["dim_date"] = store.write("gold", "dim_date", gold.dim_date(out["fact_sales"]))
     return out

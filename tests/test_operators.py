@@ -93,3 +93,15 @@ def test_connected_labels_follow_long_chains(spark):
     df = spark.createDataFrame(edges, "node long, value string")
     got = {r.node: r.label for r in connected_labels(df, "node", "value").collect()}
     assert got == union_find_groups(edges, sorted({n for n, _ in edges}))
+
+
+def test_distributed_rank_matches_sql_rank(spark):
+    from ledgerlake.operators.ranking import distributed_rank
+
+    rng = random.Random(11)
+    rows = [(rng.choice(["N", "S", None]), i, rng.choice([1.0, 2.0, 2.0, 5.0, None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "region string, store_id long, revenue double").repartition(5)
+    got = {(r.region, r.store_id): r.rank for r in distributed_rank(df, ["region"], "revenue", ["store_id"]).collect()}
+    window = Window.partitionBy("region").orderBy(F.col("revenue").desc_nulls_last())
+    expected = {(r.region, r.store_id): r.rank for r in df.select("region", "store_id", F.rank().over(window).alias("rank")).collect()}
+    assert got == expected
