@@ -316,7 +316,9 @@ WHERE o.status IS NOT NULL GROUP BY 1, 2
 AVERAGE_ORDER_VALUE_BY_MONTH_SQL = _q("""
 SELECT CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(money) AS DOUBLE) AS revenue,
        CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
-       CAST(round(CAST(sum(money) AS DECIMAL(38,10)) / count(DISTINCT order_id), 2) AS DOUBLE) AS avg_order_value
+       -- decimal division in DuckDB yields a double; divide whole cents exactly, half away from zero
+       CAST(sign(sum(money)) * ((2 * abs(CAST(sum(money) * 100 AS HUGEINT)) + count(DISTINCT order_id))
+                                // (2 * count(DISTINCT order_id))) / 100.0 AS DOUBLE) AS avg_order_value
 FROM fact WHERE date IS NOT NULL GROUP BY 1
 """)
 
@@ -488,7 +490,59 @@ SELECT store_id, CAST(count(*) AS BIGINT) AS rows, list_sort(list_distinct(list(
 FROM silver_stores GROUP BY store_id HAVING count(*) >= 2
 """)
 
+STATUS_LABELS_SQL = """
+WITH per AS (SELECT status AS raw_status, count(*) AS rows FROM src_orders GROUP BY status),
+folded AS (SELECT raw_status, nullif(lower(trim(raw_status)), '') AS status, rows FROM per)
+SELECT raw_status, status,
+       array_to_string(list_transform(string_split(status, ' '), lambda w: upper(w[1:1]) || lower(w[2:])), ' ')
+           AS label,
+       CAST(rows AS BIGINT) AS rows
+FROM folded
+"""
+
+STAGE_BRONZE_SQL = """
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM src_customers
+UNION ALL SELECT 'stores', count(*) FROM src_stores
+UNION ALL SELECT 'products', count(*) FROM src_products
+UNION ALL SELECT 'orders', count(*) FROM src_orders
+UNION ALL SELECT 'order_items', count(*) FROM src_order_items
+"""
+
+WAREHOUSE_ROW_AUDIT_SQL = _q("""
+SELECT 'bronze' AS layer, 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM src_customers
+UNION ALL SELECT 'bronze', 'stores', count(*) FROM src_stores
+UNION ALL SELECT 'bronze', 'products', count(*) FROM src_products
+UNION ALL SELECT 'bronze', 'orders', count(*) FROM src_orders
+UNION ALL SELECT 'bronze', 'order_items', count(*) FROM src_order_items
+UNION ALL SELECT 'silver', 'customers', count(*) FROM silver_customers
+UNION ALL SELECT 'silver', 'stores', count(*) FROM silver_stores
+UNION ALL SELECT 'silver', 'products', count(*) FROM silver_products
+UNION ALL SELECT 'silver', 'orders', count(*) FROM silver_orders
+UNION ALL SELECT 'silver', 'order_items', count(*) FROM silver_order_items
+UNION ALL SELECT 'gold', 'dim_customers', count(*) FROM silver_customers
+UNION ALL SELECT 'gold', 'dim_products', count(*) FROM silver_products
+UNION ALL SELECT 'gold', 'dim_stores', count(*) FROM silver_stores
+UNION ALL SELECT 'gold', 'fact_sales', count(*) FROM fact_sales
+UNION ALL SELECT 'gold', 'dim_date', count(DISTINCT date) FROM fact_sales
+""")
+
+LATE_ORDER_COUNTS_SQL = _q("""
+, dated AS (
+    SELECT order_date,
+           max(order_date) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM resolved_orders WHERE order_date IS NOT NULL
+)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE order_date < prior_max) AS BIGINT) AS late_orders
+FROM dated GROUP BY 1
+""")
+
 ORACLE_SQL = {
+    "status_labels": STATUS_LABELS_SQL,
+    "stage_bronze": STAGE_BRONZE_SQL,
+    "warehouse_row_audit": WAREHOUSE_ROW_AUDIT_SQL,
+    "build_warehouse": WAREHOUSE_ROW_AUDIT_SQL,
+    "late_order_counts": LATE_ORDER_COUNTS_SQL,
     "silver_customers": SILVER_CUSTOMERS_SQL,
     "silver_stores": SILVER_STORES_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,

@@ -23,9 +23,10 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(data_dir, request):
+    """Generated exports, and a small copy carrying nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
