@@ -537,7 +537,28 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(count(*) AS
 FROM dated GROUP BY 1
 """)
 
+PRODUCT_ASSOCIATION_RULES_SQL = _q("""
+, baskets AS (
+    SELECT DISTINCT f.order_id, p.title FROM fact f JOIN silver_products p ON p.product_id = f.product_id
+)
+, n AS (SELECT count(DISTINCT order_id) AS n FROM baskets)
+, holding AS (SELECT title, count(*) AS holding FROM baskets GROUP BY title)
+, together AS (
+    SELECT a.title AS antecedent, b.title AS consequent, count(*) AS orders_both
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.title <> b.title
+    GROUP BY 1, 2 HAVING count(*) >= 10
+)
+SELECT t.antecedent, t.consequent, CAST(t.orders_both AS BIGINT) AS orders_both,
+       t.orders_both / n.n AS support,
+       t.orders_both / ha.holding AS confidence,
+       (t.orders_both / ha.holding) / (hc.holding / n.n) AS lift
+FROM together t, n
+JOIN holding ha ON ha.title = t.antecedent
+JOIN holding hc ON hc.title = t.consequent
+""")
+
 ORACLE_SQL = {
+    "product_association_rules": PRODUCT_ASSOCIATION_RULES_SQL,
     "status_labels": STATUS_LABELS_SQL,
     "stage_bronze": STAGE_BRONZE_SQL,
     "warehouse_row_audit": WAREHOUSE_ROW_AUDIT_SQL,
