@@ -267,6 +267,14 @@ def region_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.region_status_breakdown(_star(spark, source_dir))
 
 
+def cancelled_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.cancelled_revenue_share(_star(spark, source_dir))
+
+
+def product_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.product_price_drift(_star(spark, source_dir))
+
+
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.basket_size_distribution(_star(spark, source_dir))
 

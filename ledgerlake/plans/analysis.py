@@ -351,3 +351,46 @@ def product_margin(star: Star) -> DataFrame:
         F.col("_cog").cast("double").alias("cost_of_goods"),
         (F.col("_revenue") - F.col("_cog")).cast("double").alias("margin"),
     )
+
+
+def cancelled_revenue_share(star: Star, cancelled: str = "cancelled") -> DataFrame:
+    """Per month of sale: all revenue, revenue of cancelled orders, and its share in percent.
+
+    The fact keeps the lines of cancelled orders, so every revenue report
+    counts them; this shows how much they weigh.  An order number counts as
+    cancelled when any of its silver rows has that status (repeated raw keys
+    can give one number several rows).  The flags are reduced to one row per
+    order number before the join, so no fact line is multiplied.
+    """
+    flags = star.orders.groupBy("order_id").agg(
+        F.coalesce(F.max(F.col("status") == cancelled), F.lit(False)).alias("_cancelled")
+    )
+    lines = _dated(star).select("order_id", "date", "revenue").join(flags, "order_id", "left")
+    per = lines.groupBy(month_start("date").alias("month")).agg(
+        money_sum("revenue").alias("_all"),
+        F.coalesce(money_sum(F.when(F.col("_cancelled"), F.col("revenue"))), F.lit(0).cast("decimal(38,2)")).alias(
+            "_cancelled"
+        ),
+    )
+    return per.select(
+        "month",
+        F.col("_all").cast("double").alias("revenue"),
+        F.col("_cancelled").cast("double").alias("cancelled_revenue"),
+        percentage("_cancelled", F.nullif(F.col("_all"), F.lit(0))).alias("cancelled_pct"),
+    )
+
+
+def product_price_drift(star: Star) -> DataFrame:
+    """Per product and month of sale: lines, distinct unit prices, lowest and highest price.
+
+    More than one distinct price in a month points to a price change or to
+    junk that passed the lenient amount cast.  Lines without a price or a
+    product are left out.
+    """
+    priced = _dated(star).where(F.col("price").isNotNull() & F.col("product_id").isNotNull())
+    return priced.groupBy("product_id", month_start("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("price").alias("distinct_prices"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )

@@ -557,7 +557,32 @@ JOIN holding ha ON ha.title = t.antecedent
 JOIN holding hc ON hc.title = t.consequent
 """)
 
+CANCELLED_REVENUE_SHARE_SQL = _q("""
+, flags AS (SELECT order_id, coalesce(bool_or(status = 'cancelled'), false) AS c FROM silver_orders GROUP BY order_id)
+, per AS (
+    SELECT CAST(date_trunc('month', f.date) AS DATE) AS month, sum(f.money) AS revenue,
+           coalesce(sum(f.money) FILTER (WHERE fl.c), 0) AS cancelled
+    FROM fact f LEFT JOIN flags fl ON fl.order_id = f.order_id
+    WHERE f.date IS NOT NULL GROUP BY 1
+)
+SELECT month, CAST(revenue AS DOUBLE) AS revenue, CAST(cancelled AS DOUBLE) AS cancelled_revenue,
+       -- percent to two places from whole cents, half away from zero
+       CASE WHEN revenue <> 0 THEN CAST(
+           sign(cancelled) * sign(revenue)
+           * ((2 * abs(CAST(cancelled * 100 AS HUGEINT)) * 10000 + abs(CAST(revenue * 100 AS HUGEINT)))
+              // (2 * abs(CAST(revenue * 100 AS HUGEINT)))) / 100.0 AS DOUBLE) END AS cancelled_pct
+FROM per
+""")
+
+PRODUCT_PRICE_DRIFT_SQL = _q("""
+SELECT product_id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT price) AS BIGINT) AS distinct_prices, min(price) AS min_price, max(price) AS max_price
+FROM fact WHERE date IS NOT NULL AND price IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2
+""")
+
 ORACLE_SQL = {
+    "cancelled_revenue_share": CANCELLED_REVENUE_SHARE_SQL,
+    "product_price_drift": PRODUCT_PRICE_DRIFT_SQL,
     "product_association_rules": PRODUCT_ASSOCIATION_RULES_SQL,
     "status_labels": STATUS_LABELS_SQL,
     "stage_bronze": STAGE_BRONZE_SQL,
