@@ -36,7 +36,8 @@ def test_propensity_ranks_a_held_out_quarter(spark, sf_dir):
     last = known.agg(F.max("quarter_index")).first()[0]
     model = models.fit_propensity(known.where(F.col("quarter_index") < last))
     held_out = known.where(F.col("quarter_index") == last)
-    auc = BinaryClassificationEvaluator(labelCol="bought_next").evaluate(model.transform(held_out))
+    scored = models.score_propensity(model, held_out)
+    auc = BinaryClassificationEvaluator(labelCol="bought_next", rawPredictionCol="propensity").evaluate(scored)
     feats.unpersist()
     assert auc >= 0.75
 
