@@ -3,10 +3,13 @@
 Every row (id, value) links an id node to a value node.  Groups are the
 connected parts.  Labels start as each id itself; each round takes, per
 value, the least label of its ids, then, per id, the least label of its
-values.  Labels only fall, and the loop ends when a round changes none, so
-chains of any length are followed.  Each round is two grouped minimums
-(partial aggregation keeps a hot value cheap) and two joins; the labels are
-checkpointed to the shared folder every round so lineage stays short.
+values, and then jumps: every id takes the label of its label (a label is
+always an id of the same group).  Labels only fall, and the loop ends when a
+round changes none, so chains of any length are followed; the jump makes a
+chain of length n settle in about log n rounds instead of n.  Each round is
+two grouped minimums (partial aggregation keeps a hot value cheap) and three
+joins; the labels are checkpointed to the shared folder every round so
+lineage stays short.
 """
 
 from __future__ import annotations
@@ -50,7 +53,17 @@ def connected_labels(edges: DataFrame, node: str, value: str) -> DataFrame:
             )
             .checkpoint(eager=True)
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        via = updated.select(F.col(node).alias("_via"), F.col("label").alias("_via_label"))
+        jumped = (
+            updated.join(via, F.col("label") == F.col("_via"), "left")
+            .select(
+                node,
+                F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label"),
+                (F.col("_changed") | F.coalesce(F.col("_via_label") < F.col("label"), F.lit(False))).alias("_changed"),
+            )
+            .checkpoint(eager=True)
+        )
+        changed = jumped.where(F.col("_changed")).limit(1).count()
+        labels = jumped.drop("_changed")
         if changed == 0:
             return labels
