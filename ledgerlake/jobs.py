@@ -275,6 +275,14 @@ def product_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.product_price_drift(_star(spark, source_dir))
 
 
+def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.customer_order_gaps(_star(spark, source_dir))
+
+
+def cross_city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.cross_city_revenue(_star(spark, source_dir))
+
+
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.basket_size_distribution(_star(spark, source_dir))
 

@@ -7,7 +7,7 @@ slices.  Like the fixed reports these are lazy DataFrame functions of a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, quarter_index, quarter_label
@@ -394,3 +394,51 @@ def product_price_drift(star: Star) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
+
+
+def customer_order_gaps(star: Star) -> DataFrame:
+    """Per repeat buyer: purchase days, and the days between consecutive ones.
+
+    Orders on the same day count as one purchase day, so a gap is always at
+    least one day.  Every dated order with a known buyer counts, whatever its
+    status.  The orders are first reduced to distinct (buyer, day) pairs, so
+    the per-buyer window holds at most one row per calendar day however many
+    orders a buyer places.  Buyers with a single purchase day have no gap and
+    are left out.
+    """
+    days = (
+        star.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", "order_date")
+        .distinct()
+    )
+    by_buyer = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = days.select(
+        "customer_id", F.datediff("order_date", F.lag("order_date").over(by_buyer)).alias("_gap")
+    )
+    per = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.count("_gap").alias("gaps"),
+        F.median("_gap").cast("double").alias("median_gap_days"),
+        F.max("_gap").cast("long").alias("longest_gap_days"),
+    )
+    return per.where(F.col("gaps") > 0)
+
+
+def cross_city_revenue(star: Star) -> DataFrame:
+    """Revenue, orders and buyers per (customer city, store city) where the two differ.
+
+    Shows how much buying happens outside a customer's home city.  Lines
+    whose customer or store city is unknown are left out, since a mismatch
+    cannot be told.  The fact is reduced to one row per (buyer, store, order)
+    before the two dimension joins.
+    """
+    per = star.fact_sales.where(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull()).groupBy(
+        "customer_id", "store_id", "order_id"
+    ).agg(money_sum("revenue").alias("_revenue"))
+    customers = star.dim_customers.select("customer_id", F.col("city").alias("customer_city"))
+    stores = star.dim_stores.select("store_id", F.col("city").alias("store_city"))
+    joined = per.join(customers, "customer_id").join(stores, "store_id")
+    apart = joined.where(F.col("customer_city") != F.col("store_city"))
+    return apart.groupBy("customer_city", "store_city").agg(
+        _money(), F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers")
+    )

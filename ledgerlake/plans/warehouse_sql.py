@@ -580,7 +580,28 @@ SELECT product_id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(count(
 FROM fact WHERE date IS NOT NULL AND price IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2
 """)
 
+CUSTOMER_ORDER_GAPS_SQL = _q("""
+, days AS (
+    SELECT DISTINCT customer_id, order_date FROM silver_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+)
+, gaps AS (
+    SELECT customer_id, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM days
+)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS purchase_days, CAST(count(gap) AS BIGINT) AS gaps,
+       CAST(median(gap) AS DOUBLE) AS median_gap_days, CAST(max(gap) AS BIGINT) AS longest_gap_days
+FROM gaps GROUP BY customer_id HAVING count(gap) > 0
+""")
+
+CROSS_CITY_REVENUE_SQL = _q("""
+SELECT c.city AS customer_city, s.city AS store_city, CAST(sum(f.money) AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers
+FROM fact f JOIN silver_customers c ON c.customer_id = f.customer_id JOIN silver_stores s ON s.store_id = f.store_id
+WHERE c.city <> s.city GROUP BY 1, 2
+""")
+
 ORACLE_SQL = {
+    "customer_order_gaps": CUSTOMER_ORDER_GAPS_SQL,
+    "cross_city_revenue": CROSS_CITY_REVENUE_SQL,
     "cancelled_revenue_share": CANCELLED_REVENUE_SHARE_SQL,
     "product_price_drift": PRODUCT_PRICE_DRIFT_SQL,
     "product_association_rules": PRODUCT_ASSOCIATION_RULES_SQL,
