@@ -8,12 +8,14 @@ always an id of the same group).  Labels only fall, and the loop ends when a
 round changes none, so chains of any length are followed; the jump makes a
 chain of length n settle in about log n rounds instead of n.  Each round is
 two grouped minimums (partial aggregation keeps a hot value cheap) and three
-joins; the labels are checkpointed to the shared folder every round so
-lineage stays short.
+joins.  The labels before the jump are cached, since the jump reads them
+twice; the labels after it are checkpointed to the shared folder every round,
+so lineage stays short and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def connected_labels(edges: DataFrame, node: str, value: str) -> DataFrame:
                 F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
                 (F.col("offered") < F.col("label")).alias("_changed"),
             )
-            .checkpoint(eager=True)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         via = updated.select(F.col(node).alias("_via"), F.col("label").alias("_via_label"))
         jumped = (
@@ -63,6 +65,7 @@ def connected_labels(edges: DataFrame, node: str, value: str) -> DataFrame:
             )
             .checkpoint(eager=True)
         )
+        updated.unpersist()
         changed = jumped.where(F.col("_changed")).limit(1).count()
         labels = jumped.drop("_changed")
         if changed == 0:
