@@ -103,3 +103,40 @@ def test_fact_slices_keep_all_columns(spark):
     assert tuple(got.columns) == FACT_COLUMNS
     assert [r.item_id for r in got.collect()] == [1]
     assert got.where(F.col("date") < d(2025, 4, 1)).count() == 0
+
+
+def test_order_gaps_count_purchase_days(spark):
+    orders = [
+        (1, 10, 1, d(2024, 1, 1), "delivered"),
+        (2, 10, 1, d(2024, 1, 1), "cancelled"),  # same day: one purchase day
+        (3, 10, 2, d(2024, 1, 4), "delivered"),
+        (4, 10, 2, d(2024, 1, 14), "delivered"),
+        (5, 10, 2, None, "delivered"),  # undated: left out
+        (6, 20, 1, d(2024, 3, 1), "delivered"),  # one purchase day: no gap
+        (7, None, 1, d(2024, 3, 2), "delivered"),  # unknown buyer: left out
+        (8, 30, 1, d(2024, 5, 9), "delivered"),
+        (9, 30, 1, d(2024, 5, 2), "delivered"),
+    ]
+    star = star_of(spark, [], orders=orders)
+    got = {r["customer_id"]: r.asDict() for r in analysis.customer_order_gaps(star).collect()}
+    assert set(got) == {10, 30}
+    assert got[10] == {
+        "customer_id": 10, "purchase_days": 3, "gaps": 2, "median_gap_days": 6.5, "longest_gap_days": 10
+    }
+    assert got[30] == {"customer_id": 30, "purchase_days": 2, "gaps": 1, "median_gap_days": 7.0, "longest_gap_days": 7}
+
+
+def test_cross_city_revenue_skips_unknown_cities(spark):
+    fact = [
+        (1, 1, 10, 5, 1, d(2024, 1, 1), 1, 2.0, 2.0),  # home city: not counted
+        (2, 2, 10, 5, 2, d(2024, 1, 2), 2, 1.5, 3.0),
+        (3, 2, 10, 6, 2, d(2024, 1, 2), 1, 0.25, 0.25),
+        (4, 3, 20, 5, 2, d(2024, 1, 3), 1, 4.0, 4.0),
+        (5, 4, 30, 5, 2, d(2024, 1, 3), 1, 9.0, 9.0),  # buyer city unknown
+        (6, 5, None, 5, 2, d(2024, 1, 3), 1, 9.0, 9.0),  # buyer unknown
+    ]
+    customers = [(10, "a", "Rome", None, "retail"), (20, "b", "Oslo", None, "retail"), (30, "c", None, None, "retail")]
+    stores = [(1, "s1", "Rome", "South"), (2, "s2", "Milan", "North")]
+    star = star_of(spark, fact, customers=customers, stores=stores)
+    got = sorted(tuple(r) for r in analysis.cross_city_revenue(star).collect())
+    assert got == [("Oslo", "Milan", 4.0, 1, 1), ("Rome", "Milan", 3.25, 1, 1)]
