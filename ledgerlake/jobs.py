@@ -283,6 +283,10 @@ def cross_city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.cross_city_revenue(_star(spark, source_dir))
 
 
+def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.weekday_revenue(_star(spark, source_dir))
+
+
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.basket_size_distribution(_star(spark, source_dir))
 

@@ -442,3 +442,32 @@ def cross_city_revenue(star: Star) -> DataFrame:
     return apart.groupBy("customer_city", "store_city").agg(
         _money(), F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers")
     )
+
+
+def weekday_revenue(star: Star) -> DataFrame:
+    """Per ISO weekday (1 = Monday ... 7 = Sunday): revenue, orders, lines and trading days.
+
+    ``revenue_per_day`` is the weekday's revenue over the number of distinct
+    dates on that weekday with any sale, so weekdays are compared per day
+    traded rather than by how often they occur in the data.  The fact is
+    reduced to one row per date before the weekday grouping, except for the
+    distinct orders, which are counted per weekday directly.
+    """
+    dated = _dated(star)
+    per_day = dated.groupBy("date").agg(money_sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
+    by_weekday = per_day.groupBy((F.weekday("date") + 1).cast("int").alias("weekday")).agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_lines").alias("lines"),
+        F.count(F.lit(1)).alias("trading_days"),
+    )
+    orders = dated.groupBy((F.weekday("date") + 1).cast("int").alias("weekday")).agg(
+        F.count_distinct("order_id").alias("orders")
+    )
+    return by_weekday.join(orders, "weekday").select(
+        "weekday",
+        F.col("_revenue").cast("double").alias("revenue"),
+        "orders",
+        "lines",
+        "trading_days",
+        F.round(F.col("_revenue") / F.col("trading_days"), 2).cast("double").alias("revenue_per_day"),
+    )

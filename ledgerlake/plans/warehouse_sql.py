@@ -599,7 +599,24 @@ FROM fact f JOIN silver_customers c ON c.customer_id = f.customer_id JOIN silver
 WHERE c.city <> s.city GROUP BY 1, 2
 """)
 
+WEEKDAY_REVENUE_SQL = _q("""
+, per_day AS (SELECT date, sum(money) AS revenue, count(*) AS lines FROM fact WHERE date IS NOT NULL GROUP BY date)
+, by_weekday AS (
+    SELECT CAST(isodow(date) AS INTEGER) AS weekday, sum(revenue) AS revenue, sum(lines) AS lines, count(*) AS days
+    FROM per_day GROUP BY 1
+)
+, orders AS (
+    SELECT CAST(isodow(date) AS INTEGER) AS weekday, count(DISTINCT order_id) AS orders
+    FROM fact WHERE date IS NOT NULL GROUP BY 1
+)
+SELECT w.weekday, CAST(w.revenue AS DOUBLE) AS revenue, CAST(o.orders AS BIGINT) AS orders,
+       CAST(w.lines AS BIGINT) AS lines, CAST(w.days AS BIGINT) AS trading_days,
+       CAST(round(w.revenue / w.days, 2) AS DOUBLE) AS revenue_per_day
+FROM by_weekday w JOIN orders o ON o.weekday = w.weekday
+""")
+
 ORACLE_SQL = {
+    "weekday_revenue": WEEKDAY_REVENUE_SQL,
     "customer_order_gaps": CUSTOMER_ORDER_GAPS_SQL,
     "cross_city_revenue": CROSS_CITY_REVENUE_SQL,
     "cancelled_revenue_share": CANCELLED_REVENUE_SHARE_SQL,

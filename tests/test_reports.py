@@ -140,3 +140,16 @@ def test_cross_city_revenue_skips_unknown_cities(spark):
     star = star_of(spark, fact, customers=customers, stores=stores)
     got = sorted(tuple(r) for r in analysis.cross_city_revenue(star).collect())
     assert got == [("Oslo", "Milan", 4.0, 1, 1), ("Rome", "Milan", 3.25, 1, 1)]
+
+
+def test_weekday_revenue_per_trading_day(spark):
+    fact = [
+        (1, 1, 10, 5, 1, d(2024, 1, 1), 1, 2.0, 2.0),  # Monday
+        (2, 1, 10, 6, 1, d(2024, 1, 1), 1, 1.0, 1.0),
+        (3, 2, 10, 5, 1, d(2024, 1, 8), 1, 0.5, 0.5),  # Monday again
+        (4, 3, 20, 5, 1, d(2024, 1, 7), 1, 4.0, 4.0),  # Sunday
+        (5, 4, 20, 5, 1, None, 1, 9.0, 9.0),  # undated: left out
+    ]
+    star = star_of(spark, fact)
+    got = sorted(tuple(r) for r in analysis.weekday_revenue(star).collect())
+    assert got == [(1, 3.5, 2, 3, 2, 1.75), (7, 4.0, 1, 1, 1, 4.0)]
