@@ -611,7 +611,9 @@ WEEKDAY_REVENUE_SQL = _q("""
 )
 SELECT w.weekday, CAST(w.revenue AS DOUBLE) AS revenue, CAST(o.orders AS BIGINT) AS orders,
        CAST(w.lines AS BIGINT) AS lines, CAST(w.days AS BIGINT) AS trading_days,
-       CAST(round(w.revenue / w.days, 2) AS DOUBLE) AS revenue_per_day
+       -- revenue per day to whole cents, half away from zero, in integer arithmetic
+       CAST(sign(w.revenue) * ((2 * abs(CAST(w.revenue * 100 AS HUGEINT)) + w.days) // (2 * w.days)) / 100.0
+            AS DOUBLE) AS revenue_per_day
 FROM by_weekday w JOIN orders o ON o.weekday = w.weekday
 """)
 
