@@ -13,6 +13,7 @@ from .numbers import (
     line_revenue,
     money_sum,
     percentage,
+    rounded_ratio,
     repair_float_id,
     strict_long,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "parse_order_date",
     "parse_registration_date",
     "percentage",
+    "rounded_ratio",
     "quarter_index",
     "quarter_label",
     "repair_float_id",

@@ -95,7 +95,23 @@ def round_half_up(c: ColumnLike, places: int = 2) -> Column:
     return F.round(as_col(c), places)
 
 
+def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, places: int = 2, factor: int = 1) -> Column:
+    """factor * numerator / denominator, rounded half away from zero; NULL when the denominator is zero or NULL.
+
+    Meant for counts and cent amounts (at most two decimals).  Spark gives a
+    decimal quotient only as many places as its operand types leave room
+    for, and rounding that quotient again to ``places`` can be off by one in
+    the last place.  So both sides become whole numbers of hundredths in
+    narrow decimal types (the numerator, times ``factor``, in 20 digits, the
+    denominator in 18), which keeps 18 places in the quotient: the result is
+    exact for denominators up to 10^14, and a scaled numerator of 10^18 or
+    more fails the cast instead of rounding silently.
+    """
+    scaled_num = (as_col(numerator).cast(MONEY_DECIMAL) * F.lit(100 * factor)).cast("decimal(20,0)")
+    scaled_den = (as_col(denominator).cast(MONEY_DECIMAL) * F.lit(100)).cast("decimal(18,0)")
+    return F.round(F.try_divide(scaled_num, scaled_den), places).cast("double")
+
+
 def percentage(part: ColumnLike, whole: ColumnLike, places: int = 2) -> Column:
-    """100 * part / whole, rounded; NULL when the whole is zero or NULL."""
-    ratio = F.try_divide(as_col(part).cast("decimal(38,10)") * F.lit(100), as_col(whole).cast("decimal(38,10)"))
-    return F.round(ratio, places).cast("double")
+    """100 * part / whole, rounded half away from zero; NULL when the whole is zero or NULL."""
+    return rounded_ratio(part, whole, places, factor=100)

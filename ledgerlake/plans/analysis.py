@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, quarter_index, quarter_label
-from ..functions.numbers import AMOUNT_DECIMAL, money_sum, percentage
+from ..functions.numbers import AMOUNT_DECIMAL, money_sum, percentage, rounded_ratio
 from ..operators.pairs import basket_items, pair_counts
 from ..operators.periods import latest_quarter, max_anchor, trailing_months
 from ..operators.ranking import distributed_rank, top_n_per_group
@@ -94,12 +94,12 @@ def average_order_value_by_month(star: Star) -> DataFrame:
     per = _dated(star).groupBy(month_start("date").alias("month")).agg(
         money_sum("revenue").alias("_revenue"), F.count_distinct("order_id").alias("orders")
     )
-    avg = F.round(F.try_divide(F.col("_revenue").cast("decimal(38,10)"), F.col("orders")), 2)
+    avg = rounded_ratio("_revenue", "orders")
     return per.select(
         "month",
         F.col("_revenue").cast("double").alias("revenue"),
         "orders",
-        avg.cast("double").alias("avg_order_value"),
+        avg.alias("avg_order_value"),
     ).orderBy("month")
 
 
@@ -469,5 +469,5 @@ def weekday_revenue(star: Star) -> DataFrame:
         "orders",
         "lines",
         "trading_days",
-        F.round(F.col("_revenue") / F.col("trading_days"), 2).cast("double").alias("revenue_per_day"),
+        rounded_ratio("_revenue", "trading_days").alias("revenue_per_day"),
     )

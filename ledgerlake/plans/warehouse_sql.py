@@ -181,8 +181,10 @@ MULTI_QUARTER_CUSTOMERS_SQL = _q("""
 )
 SELECT CAST(count(*) AS BIGINT) AS total_customers,
        CAST(count(*) FILTER (WHERE quarters > 1) AS BIGINT) AS multi_quarter_customers,
-       CASE WHEN count(*) > 0 THEN CAST(round(100.0 * count(*) FILTER (WHERE quarters > 1) / count(*), 2) AS DOUBLE)
-       END AS pct_multi_quarter
+       -- percent to two places, half up, in integer arithmetic
+       CASE WHEN count(*) > 0 THEN CAST(
+           ((2 * CAST(count(*) FILTER (WHERE quarters > 1) AS HUGEINT) * 10000 + count(*)) // (2 * count(*))) / 100.0
+           AS DOUBLE) END AS pct_multi_quarter
 FROM per
 """)
 
@@ -367,10 +369,12 @@ REGION_QUARTER_SHARE_SQL = _q("""
     WHERE f.date IS NOT NULL AND f.store_id IS NOT NULL GROUP BY 1, 2
 )
 SELECT period, region, CAST(revenue AS DOUBLE) AS revenue,
-       CASE WHEN sum(revenue) OVER (PARTITION BY period) <> 0
-            THEN CAST(round(100 * CAST(revenue AS DECIMAL(38,10)) / sum(revenue) OVER (PARTITION BY period), 2) AS DOUBLE)
-       END AS share_pct
-FROM totals
+       -- percent to two places from whole cents, half away from zero
+       CASE WHEN period_total <> 0 THEN CAST(
+           sign(revenue) * sign(period_total)
+           * ((2 * abs(CAST(revenue * 100 AS HUGEINT)) * 10000 + abs(CAST(period_total * 100 AS HUGEINT)))
+              // (2 * abs(CAST(period_total * 100 AS HUGEINT)))) / 100.0 AS DOUBLE) END AS share_pct
+FROM (SELECT *, sum(revenue) OVER (PARTITION BY period) AS period_total FROM totals)
 """)
 
 LATEST_SALE_DATE_SQL = _q("""

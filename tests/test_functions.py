@@ -91,3 +91,25 @@ def test_strict_keys_fail_on_junk(spark):
 def test_status_labels(spark):
     got = [r[0] for r in one_column(spark, ["on-hold", "completed", None]).select(status_label(F.col("s"))).collect()]
     assert got == ["On-hold", "Completed", None]
+
+
+def test_percentage_rounds_the_exact_quotient(spark):
+    from ledgerlake.functions.numbers import percentage
+
+    rows = [
+        (1, 3, 33.33),
+        (1, 8, 12.5),
+        (-1, 8, -12.5),
+        (0, 5, 0.0),
+        (3, 0, None),
+        (8303, 67258, 12.34),  # exactly 12.3449998..., just below the half
+        (20003, 60006, 33.33),  # exactly 33.3349998...
+        (1, 200, 0.5),
+        (1, 400, 0.25),
+        (1, 80000, 0.0),  # 0.00125 rounds down
+        (1, 40000, 0.0),  # 0.0025 rounds down
+        (1, 20000, 0.01),  # 0.005 rounds half away from zero
+    ]
+    df = spark.createDataFrame([(p, w) for p, w, _ in rows], "p long, w long")
+    got = [r[0] for r in df.select(percentage("p", "w")).collect()]
+    assert got == [want for _, _, want in rows]
