@@ -113,3 +113,14 @@ def test_percentage_rounds_the_exact_quotient(spark):
     df = spark.createDataFrame([(p, w) for p, w, _ in rows], "p long, w long")
     got = [r[0] for r in df.select(percentage("p", "w")).collect()]
     assert got == [want for _, _, want in rows]
+
+
+def test_rounded_ratio_of_money_and_counts(spark):
+    from ledgerlake.functions.numbers import rounded_ratio
+
+    rows = [("123.45", 2, 61.73), ("-123.45", 2, -61.73), ("10.00", 3, 3.33), ("0.01", 0, None), (None, 4, None)]
+    df = spark.createDataFrame([(m, n) for m, n, _ in rows], "m string, n long").select(
+        F.col("m").cast("decimal(38,2)").alias("m"), "n"
+    )
+    got = [r[0] for r in df.select(rounded_ratio("m", "n")).collect()]
+    assert got == [want for _, _, want in rows]
