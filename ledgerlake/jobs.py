@@ -287,6 +287,10 @@ def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.weekday_revenue(_star(spark, source_dir))
 
 
+def product_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.product_repeat_rate(_star(spark, source_dir))
+
+
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.basket_size_distribution(_star(spark, source_dir))
 

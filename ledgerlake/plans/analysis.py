@@ -471,3 +471,20 @@ def weekday_revenue(star: Star) -> DataFrame:
         "trading_days",
         rounded_ratio("_revenue", "trading_days").alias("revenue_per_day"),
     )
+
+
+def product_repeat_rate(star: Star) -> DataFrame:
+    """Per product id: buyers, buyers who bought it in two or more orders, and their share in percent.
+
+    A repurchase rate per product, to tell staples from one-off buys.  Lines
+    without a product or a known buyer are left out.  Lines are first
+    reduced to distinct orders per (product, buyer), so a product or buyer
+    holding many lines reaches the last grouping as one row per pair.
+    """
+    known = star.fact_sales.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
+    per = known.groupBy("product_id", "customer_id").agg(F.count_distinct("order_id").alias("_orders"))
+    counts = per.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("_orders") > 1, True)).alias("repeat_buyers"),
+    )
+    return counts.select("product_id", "buyers", "repeat_buyers", percentage("repeat_buyers", "buyers").alias("repeat_pct"))

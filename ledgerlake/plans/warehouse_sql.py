@@ -621,7 +621,21 @@ SELECT w.weekday, CAST(w.revenue AS DOUBLE) AS revenue, CAST(o.orders AS BIGINT)
 FROM by_weekday w JOIN orders o ON o.weekday = w.weekday
 """)
 
+PRODUCT_REPEAT_RATE_SQL = _q("""
+, per AS (
+    SELECT product_id, customer_id, count(DISTINCT order_id) AS orders
+    FROM fact WHERE product_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT product_id, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE orders > 1) AS BIGINT) AS repeat_buyers,
+       -- percent to two places, half up, in integer arithmetic
+       CAST(((2 * CAST(count(*) FILTER (WHERE orders > 1) AS HUGEINT) * 10000 + count(*)) // (2 * count(*))) / 100.0
+            AS DOUBLE) AS repeat_pct
+FROM per GROUP BY product_id
+""")
+
 ORACLE_SQL = {
+    "product_repeat_rate": PRODUCT_REPEAT_RATE_SQL,
     "weekday_revenue": WEEKDAY_REVENUE_SQL,
     "customer_order_gaps": CUSTOMER_ORDER_GAPS_SQL,
     "cross_city_revenue": CROSS_CITY_REVENUE_SQL,

@@ -153,3 +153,19 @@ def test_weekday_revenue_per_trading_day(spark):
     star = star_of(spark, fact)
     got = sorted(tuple(r) for r in analysis.weekday_revenue(star).collect())
     assert got == [(1, 3.5, 2, 3, 2, 1.75), (7, 4.0, 1, 1, 1, 4.0)]
+
+
+def test_product_repeat_rate_counts_orders_not_lines(spark):
+    fact = [
+        (1, 1, 10, 5, 1, d(2024, 1, 1), 1, 1.0, 1.0),
+        (2, 1, 10, 5, 1, d(2024, 1, 1), 1, 1.0, 1.0),  # second line, same order: not a repeat
+        (3, 2, 20, 5, 1, d(2024, 1, 2), 1, 1.0, 1.0),
+        (4, 3, 20, 5, 1, d(2024, 2, 2), 1, 1.0, 1.0),  # second order: a repeat buyer
+        (5, 4, 30, 5, 1, d(2024, 2, 3), 1, 1.0, 1.0),
+        (6, 5, None, 5, 1, d(2024, 2, 3), 1, 1.0, 1.0),  # unknown buyer: left out
+        (7, 6, 10, None, 1, d(2024, 2, 4), 1, 1.0, 1.0),  # unknown product: left out
+        (8, 6, 10, 6, 1, d(2024, 2, 4), 1, 1.0, 1.0),
+    ]
+    star = star_of(spark, fact)
+    got = sorted(tuple(r) for r in analysis.product_repeat_rate(star).collect())
+    assert got == [(5, 3, 1, 33.33), (6, 1, 0, 0.0)]
