@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import packing, quality_rules
+from ledgerlake.llm import packing, quality_rules, repeated_text
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +27,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that started earlier are removed."""
+    left = repeated_text.without_repeats(_table(spark, folder, "documents"), ["doc_id"])
+    return left.select(
+        "row.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("left")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("left", 256).alias("kept_sha256"),
+    )
