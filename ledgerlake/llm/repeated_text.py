@@ -24,7 +24,6 @@ of seeds at a time, and nothing is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.llm.hashing import byte_sums, changes, inverse_powers, mixed
 from ledgerlake.llm.stored import slices, stored
 
 SEED = 32
@@ -43,30 +43,6 @@ _SEEDS = np.dtype([
 _PLACES = ("doc", "text_key", "at", "most", "least")
 
 
-@lru_cache(maxsize=1)
-def _hashing() -> tuple[np.ndarray, int, int]:
-    """A random number for each byte, an odd base and its inverse modulo 2**64."""
-    rng = np.random.default_rng(20)
-    base = int(rng.integers(1 << 62)) * 2 + 1
-    return rng.integers(1, 1 << 63, 256).astype(np.uint64), base, pow(base, -1, 1 << 64)
-
-
-@lru_cache(maxsize=4)
-def _power_table(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    return _power_table(base, max(1 << 17, 1 << count.bit_length()))[:count]
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    return values ^ (values >> np.uint64(29))
-
-
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring values."""
     span = 1
@@ -78,12 +54,9 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 def seeds_of(text: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """Of the seeds of one text (bytes): hash, hash of the stretch, ``at``, ``most`` and ``least``."""
-    table, base, inverse = _hashing()
     n = len(text)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(table[text] * _powers(base, n), out=sums[1:])
-    back = _powers(inverse, n)
-    pieces = _mixed((sums[SEED:] - sums[:-SEED]) * back[: n - SEED + 1])
+    sums, back = byte_sums(text), inverse_powers(n)
+    pieces = mixed((sums[SEED:] - sums[:-SEED]) * back[: n - SEED + 1])
     # The low half holds the place, so that the last of equal pieces is taken.
     half, low = np.uint64(32), np.uint64(0xFFFFFFFF)
     keys = (pieces & ~low) | (low - np.arange(len(pieces), dtype=np.uint64))
@@ -92,17 +65,10 @@ def seeds_of(text: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(chosen)) - 1
     at = chosen[first]
     content = (sums[last + size] - sums[first]) * back[first]
-    stretch = _mixed(content + ((at - first).astype(np.uint64) << half) + (at - last).astype(np.uint64))
+    stretch = mixed(content + ((at - first).astype(np.uint64) << half) + (at - last).astype(np.uint64))
     return pieces[at], stretch, at, at - first, at - last
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    """True where a value differs from the one before it, and at the first one."""
-    out = np.ones(len(values), bool)
-    out[1:] = values[1:] != values[:-1]
-    return out
-
-
 def _later(new: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Rows that start later than the first row of their group; ``new`` marks the first rows."""
     if not len(new):
@@ -151,15 +117,15 @@ def _sample(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             if not found:
                 continue
             rows = np.concatenate(found)
-            both = rows["seed"] ^ _mixed(rows["stretch"])
+            both = rows["seed"] ^ mixed(rows["stretch"])
             order = np.argsort(both, kind="stable")
-            rows, new = rows[order], _changes(both[order])
+            rows, new = rows[order], changes(both[order])
             settled = _later(new, rows["doc"], rows["at"])
             rows, repeats = rows[~settled], rows[settled]
             bucket = (rows["seed"] % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             rows, bucket = rows[order], bucket[order]
-            starts = np.flatnonzero(_changes(bucket))
+            starts = np.flatnonzero(changes(bucket))
             packed = [_pack(part) for part in np.split(rows, starts[1:])]
             known = [_pack(repeats[k :: len(starts)]) for k in range(len(starts))]
             arrays = [pa.array(bucket[starts], pa.int32()), pa.array(packed, pa.binary()), pa.array(known, pa.binary())]
@@ -188,12 +154,12 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     rows = np.concatenate(held)
     held.clear()
     order = np.argsort(rows["seed"], kind="stable")
-    new = _changes(rows["seed"][order])
+    new = changes(rows["seed"][order])
     alone = new & np.append(new[1:], True)
     rows = rows[order[~alone]]
     rows = rows[np.lexsort((rows["at"], rows["doc"], rows["stretch"], rows["seed"]))]
-    new_seed = _changes(rows["seed"])
-    new_stretch = new_seed | _changes(rows["stretch"])
+    new_seed = changes(rows["seed"])
+    new_stretch = new_seed | changes(rows["stretch"])
     settled = _later(new_stretch, rows["doc"], rows["at"])
     yield from told(rows[settled], True)
     if len(rows):
@@ -251,7 +217,7 @@ def induced_repeats(
             order = np.argsort(byte, kind="stable")
             rank, byte = rank[order], byte[order]
             shared = np.zeros(len(rank), np.int64)
-            pairs = np.flatnonzero(~_changes(byte))
+            pairs = np.flatnonzero(~changes(byte))
             if len(pairs):
                 spans = np.column_stack([rank[pairs - 1] + 1, rank[pairs] + 1]).ravel()
                 shared[pairs] = np.minimum.reduceat(np.append(common, 0), spans)[::2] + 1
@@ -260,7 +226,7 @@ def induced_repeats(
         alike = (common >= size) | np.append(common[1:] >= size, False)
         live = np.flatnonzero(alike & (least[rows] <= distance))
         order = live[np.lexsort((at[rows[live]] - distance, doc[rows[live]], group[live]))]
-        later = order[_later(_changes(group[order]), doc[rows[order]], at[rows[order]])]
+        later = order[_later(changes(group[order]), doc[rows[order]], at[rows[order]])]
         found.append((rows[later], np.full(len(later), distance)))
     return tuple(np.concatenate(part) for part in zip(*found))
 
@@ -274,7 +240,7 @@ def _induce(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
         rows, distance = induced_repeats(table.column("after").to_pylist(), table.column("before").to_pylist(), doc, at, least, size)
         order = np.lexsort((-distance, rows))
         rows, start = rows[order], (at[rows] - distance)[order]
-        new = _changes(rows) | _changes(start - np.arange(len(start)))  # neighbouring starts make one range
+        new = changes(rows) | changes(start - np.arange(len(start)))  # neighbouring starts make one range
         last = np.append(np.flatnonzero(new)[1:], len(rows)) - 1 if len(rows) else np.zeros(0, np.int64)
         columns = [doc[rows[new]], key[rows[new]], start[new], start[last] + size]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "text_key", "start", "end"])
@@ -286,7 +252,7 @@ def _induce(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 continue
             # The rows of all seeds but the last one are complete.
             seeds = batch.column("seed").to_numpy()
-            start = int(np.flatnonzero(_changes(seeds))[-1])
+            start = int(np.flatnonzero(changes(seeds))[-1])
             if held and (start or held[-1].column("seed")[0].as_py() != seeds[0]):
                 yield repeats([*held, batch.slice(0, start)])
                 held = []
