@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import packing, quality_rules, repeated_text
+from ledgerlake.llm import mixing, near_duplicates, packing, quality_rules, repeated_text
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("left", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicates_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's near-duplicate class, links to other texts and exact copies."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, with its source's target."""
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"), ["doc_id"])
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("row.doc_id", "size", "source_size", "target", taken, "copies")
