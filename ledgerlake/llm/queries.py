@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import mixing, near_duplicates, packing, quality_rules, repeated_text
+from ledgerlake.llm import (
+    language_id,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_text,
+    token_counts,
+    vector_search,
+    web_archive,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +62,39 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(_table(spark, folder, "documents"), ["doc_id"])
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("row.doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products for every fiftieth vector, in steps of 1/256 of a component."""
+    usable = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    coded = _table(spark, folder, "embeddings").where(usable).selectExpr(
+        "vec_id", "transform(embedding, x -> floor(256 * cast(x as double))) as vector", "vec_id % 50 = 0 as is_query"
+    )
+    return vector_search.highest_products(coded, 5)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.extract_main_text(_table(spark, folder, "pages"), ["page_id", "url"])
+    return texts.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as its record reads after a round trip through web archives."""
+    records = web_archive.archived_pages(_table(spark, folder, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes, words and unigram tokens of every document."""
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), ["doc_id"], token_counts.default_vocabulary())
+    return counted.select("row.doc_id", "n_bytes", "n_words", "n_tokens")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, folder, "documents").withColumn("held_out", held_out)
+    tagger = language_id.learn_languages(docs.where("not held_out"))
+    named = language_id.identify(docs, tagger, ["doc_id", "held_out"])
+    return named.select("row.doc_id", "row.held_out", "lang_pred", "score")
