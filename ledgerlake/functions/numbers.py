@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from ._col import ColumnLike, as_col
 
-# Intermediate type for prices and quantities read from text: ten decimals,
-# values below 10^14, so quantity (int) times price stays exact in 38 digits.
-AMOUNT_DECIMAL = "decimal(24,10)"
+# Exact type for amounts in calculations: ten decimals, values below 10^16, so
+# that a quantity (int) times an amount stays exact in 38 digits.
+AMOUNT_DECIMAL = "decimal(26,10)"
 # Exact type for money summed over many rows (cents kept, 10^25 headroom).
 MONEY_DECIMAL = "decimal(38,2)"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_PLAIN_NUMBER = r"^([+-]?)0*([0-9]*)\.?([0-9]?)[0-9]*$"
 
 
 def strict_long(c: ColumnLike, what: str = "key") -> Column:
@@ -36,26 +38,35 @@ def strict_long(c: ColumnLike, what: str = "key") -> Column:
     )
 
 
-def lenient_decimal(c: ColumnLike) -> Column:
-    """Text read as a decimal number, outer spaces ignored; junk gives NULL.
-
-    '12,5', 'n/a', '' and NULL all give NULL.
-    """
-    return F.trim(as_col(c)).try_cast(AMOUNT_DECIMAL)
+def _out_of_range(text: Column, what: str, kind: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{what} does not fit: '"), text, F.lit("'"))).cast(kind)
 
 
 def lenient_amount(c: ColumnLike) -> Column:
-    """Decimal text as a double (cost, price); junk gives NULL."""
-    return lenient_decimal(c).cast("double")
+    """Decimal text as a double (cost, price), outer spaces ignored; junk gives NULL.
+
+    '12,5', 'n/a', '' and NULL all give NULL.  A number beyond the range of a
+    double fails the job with an error naming it.
+    """
+    text = F.trim(as_col(c))
+    value = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_TEXT), F.when(F.abs(value) < float("inf"), value).otherwise(_out_of_range(text, "amount", "double")))
 
 
 def coerce_quantity(c: ColumnLike, default: int = 1) -> Column:
     """Quantity text rounded half away from zero to an int; junk gives ``default``.
 
-    '3.0' and '2.5' give 3, '0' and '-1' stay, 'x', '' and NULL give the default.
+    '3.0' and '2.5' give 3, '2.49999999999' gives 2, '0' and '-1' stay, 'x', ''
+    and NULL give the default.  The first decimal decides, so nothing is rounded
+    twice.  A number that does not fit fails the job with an error naming it.
     """
-    rounded = F.round(lenient_decimal(c), 0).try_cast("int")
-    return F.coalesce(rounded, F.lit(default))
+    text = F.trim(as_col(c))
+    sign, whole, tenth = (F.regexp_extract(text, _PLAIN_NUMBER, group) for group in (1, 2, 3))
+    size = F.when(whole == "", 0).otherwise(whole.try_cast("long")) + (tenth >= "5").cast("int")
+    plain = F.when(sign == "-", -size).otherwise(size)
+    value = F.when(text.rlike("[eE]"), F.round(text.try_cast("double"), 0).try_cast("long")).otherwise(plain)
+    fitting = F.coalesce(value.try_cast("int"), _out_of_range(text, "quantity", "int"))
+    return F.when(text.rlike(_NUMBER_TEXT), fitting).otherwise(F.lit(default))
 
 
 def repair_float_id(c: ColumnLike) -> Column:
@@ -75,10 +86,13 @@ def exact_money(c: ColumnLike) -> Column:
 def line_revenue(quantity: ColumnLike, price: ColumnLike) -> Column:
     """Quantity times price, rounded half away from zero to cents, exactly.
 
-    A NULL price gives NULL revenue.  Returned as ``decimal(38,2)``.
+    A NULL price gives NULL revenue.  Returned as ``decimal(38,2)``.  A double
+    has at most 17 digits, so small prices need more decimals than large ones.
     """
-    product = as_col(quantity).cast("decimal(11,0)") * exact_money(price)
-    return F.round(product, 2).cast(MONEY_DECIMAL)
+    units, amount = as_col(quantity).cast("decimal(11,0)"), as_col(price)
+    small = F.round(units * F.when(F.abs(amount) < 1e6, amount).cast("decimal(26,20)"), 2).cast(MONEY_DECIMAL)
+    large = F.round(units * exact_money(F.when(F.abs(amount) >= 1e6, amount)), 2).cast(MONEY_DECIMAL)
+    return F.coalesce(small, large)
 
 
 def money_sum(c: ColumnLike) -> Column:
@@ -98,18 +112,16 @@ def round_half_up(c: ColumnLike, places: int = 2) -> Column:
 def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, places: int = 2, factor: int = 1) -> Column:
     """factor * numerator / denominator, rounded half away from zero; NULL when the denominator is zero or NULL.
 
-    Meant for counts and cent amounts (at most two decimals).  Spark gives a
-    decimal quotient only as many places as its operand types leave room
-    for, and rounding that quotient again to ``places`` can be off by one in
-    the last place.  So both sides become whole numbers of hundredths in
-    narrow decimal types (the numerator, times ``factor``, in 20 digits, the
-    denominator in 18), which keeps 18 places in the quotient: the result is
-    exact for denominators up to 10^14, and a scaled numerator of 10^18 or
-    more fails the cast instead of rounding silently.
+    Meant for counts and cent amounts (at most two decimals).  The quotient is
+    taken in whole numbers, so it is exact for any amount that money sums hold.
     """
-    scaled_num = (as_col(numerator).cast(MONEY_DECIMAL) * F.lit(100 * factor)).cast("decimal(20,0)")
-    scaled_den = (as_col(denominator).cast(MONEY_DECIMAL) * F.lit(100)).cast("decimal(18,0)")
-    return F.round(F.try_divide(scaled_num, scaled_den), places).cast("double")
+    whole = "decimal(38,0)"
+    top, bottom = ((as_col(c).cast(MONEY_DECIMAL) * F.lit(100)).cast(whole) for c in (numerator, denominator))
+    # In steps of half a unit of the last place: the half added rounds away from zero.
+    halves = (F.abs(top) * F.lit(2 * factor * 10**places)).cast(whole) + F.abs(bottom)
+    unit = F.nullif((F.abs(bottom) * F.lit(2)).cast(whole), F.lit(0).cast(whole))
+    units = ((halves - halves % unit) / unit).cast("double") / F.lit(float(10**places))
+    return F.when((top < 0) != (bottom < 0), -units).otherwise(units) + F.lit(0.0)
 
 
 def percentage(part: ColumnLike, whole: ColumnLike, places: int = 2) -> Column:

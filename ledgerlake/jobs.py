@@ -156,7 +156,11 @@ def resolve_line_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unresolved_customer_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.unresolved_counts(lazy_warehouse(spark, source_dir).silver["orders"])
+    """One row of counts; logs a warning when orders have no resolved customer."""
+    counts = warehouse.unresolved_counts(lazy_warehouse(spark, source_dir).silver["orders"])
+    row = counts.first()
+    warehouse.warn_unresolved(row["unresolved_orders"])
+    return spark.createDataFrame([row], counts.schema)
 
 
 def duplicate_order_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources.raw import FILE_POSITION, SOURCE_FILE
 
 FILE_ORDER = (SOURCE_FILE, FILE_POSITION)
@@ -33,13 +34,15 @@ def later_occurrences(
 
     Returns the rejected rows with ``exact_copy``: true when every payload
     column equals the kept row's (NULL equal to NULL).  The kept rows are
-    found with :func:`keep_first`, then joined back on the key; a hot key
-    makes that join skewed on one side only, which AQE splits.
+    found with :func:`keep_first`, then joined back on the key.  They are kept
+    in a checkpoint, so that both sides of the join come straight from a
+    shuffle: only then can AQE split a key that very many rows share.
     """
     first = keep_first(df.select(key, *payload, *order), key, order).select(
         F.col(key).alias("_kept_key"),
         *[F.col(c).alias(f"_kept_{c}") for c in (*payload, *order)],
     )
+    first = checkpointed(first)
     joined = df.join(first, df[key] == first["_kept_key"], "inner")
     is_later = F.lit(False)
     for c in order:

@@ -3,20 +3,23 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
 use Greenwald-Khanna summaries (``percentile_approx``); both merge partial
 sketches across map tasks, so no group is ever gathered in one place.
-Frequent pairs are estimated from a Bernoulli sample of baskets chosen by a
-hash of the basket id, then only the estimated leaders are counted exactly.
+Frequent pairs are counted only among titles that a sample and a bound on the
+lines they can share leave in the running.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..functions.numbers import money_sum
-from ..operators.pairs import basket_pairs
+from ..operators.pairs import basket_items
+from ..session import checkpointed
 from .gold import Star
-from .reports import trailing_customer_totals
+from .reports import product_pairs, trailing_customer_totals
 
 # Relative standard deviation for HyperLogLog++: well inside a 5% error bound.
 DISTINCT_RSD = 0.01
@@ -56,45 +59,30 @@ def approx_value_tier_cutoffs(star: Star, accuracy: int = QUANTILE_ACCURACY) ->
     ).select("customers", F.col("_q")[0].alias("low_cut"), F.col("_q")[1].alias("high_cut"))
 
 
-def approx_top_product_pairs(star: Star, k: int = 10, sample_fraction: float = 0.2, candidates: int = 100) -> DataFrame:
-    """Likely top ``k`` title pairs from a sample of baskets, counted exactly.
+def approx_top_product_pairs(star: Star, k: int = 10, sample_fraction: float = 0.2) -> DataFrame:
+    """The ``k`` most frequent title pairs, counted among the titles that can form one.
 
-    A deterministic ``sample_fraction`` of orders (by a hash of the order id)
-    nominates the ``candidates`` most frequent product-id pairs; those pairs
-    are then counted exactly over all orders with a broadcast semi-join of
-    the (bounded) candidate list, so the full self-join only ever runs on the
-    sample.  Returns (product_1, product_2, co_occurrences).
+    A sample of orders (by a hash of the order id) nominates ``k`` pairs, whose
+    exact counts give a mark that the result must reach.  The lines that two
+    titles share in all orders are at most the product of their weights, the
+    roots of the summed squares of their lines per order, so titles too light to
+    reach the mark with any other are left out before the self-join.  Returns
+    (product_1, product_2, co_occurrences).
     """
-    fact = star.fact_sales.select("order_id", "product_id")
-    bucket = F.abs(F.xxhash64("order_id")) % 1_000_000
-    sampled = fact.where(bucket < int(sample_fraction * 1_000_000))
-    nominated = (
-        basket_pairs(sampled, "order_id", "product_id")
-        .groupBy("item_1", "item_2")
-        .agg(F.sum("line_pairs").alias("_est"))
-        .orderBy(F.col("_est").desc(), "item_1", "item_2")
-        .limit(candidates)
-        .select("item_1", "item_2")
-    )
-    lines = fact.where(F.col("product_id").isNotNull()).groupBy("order_id", "product_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    wanted = nominated.select(F.col("item_1").alias("product_id")).unionByName(
-        nominated.select(F.col("item_2").alias("product_id"))
-    ).distinct()
-    focus = lines.join(F.broadcast(wanted), "product_id", "left_semi")
-    a = focus.select("order_id", F.col("product_id").alias("item_1"), F.col("_n").alias("_n1"))
-    b = focus.select("order_id", F.col("product_id").alias("item_2"), F.col("_n").alias("_n2"))
-    pairs = a.join(b, "order_id").where(F.col("item_1") < F.col("item_2"))
-    pairs = pairs.join(F.broadcast(nominated), ["item_1", "item_2"], "left_semi")
-    exact = pairs.groupBy("item_1", "item_2").agg(F.sum(F.col("_n1") * F.col("_n2")).alias("_count"))
+    fact = checkpointed(star.fact_sales.select("order_id", "product_id").where("product_id is not null"))
     titles = star.dim_products.select("product_id", "title")
-    named = exact.join(
-        titles.select(F.col("product_id").alias("item_1"), F.col("title").alias("product_1")), "item_1"
-    ).join(titles.select(F.col("product_id").alias("item_2"), F.col("title").alias("product_2")), "item_2")
-    return (
-        named.groupBy("product_1", "product_2")
-        .agg(F.sum("_count").cast("long").alias("co_occurrences"))
-        .orderBy(F.col("co_occurrences").desc(), "product_1", "product_2")
-        .limit(k)
-    )
+
+    def only(chosen: DataFrame) -> Star:
+        ids = titles.join(chosen.withColumnRenamed("title", "_title"), F.col("title").eqNullSafe(F.col("_title")), "left_semi")
+        return replace(star, fact_sales=fact.join(ids.select("product_id"), "product_id", "left_semi"))
+
+    sampled = fact.where(F.pmod(F.xxhash64("order_id"), F.lit(1_000_000)) < int(sample_fraction * 1_000_000))
+    leaders = product_pairs(replace(star, fact_sales=sampled), k)
+    named = leaders.select(F.explode(F.array("product_1", "product_2")).alias("title")).distinct()
+    counts = [row["co_occurrences"] for row in product_pairs(only(named), k).collect()]
+    mark = counts[-1] if len(counts) == k else 0
+
+    squares = basket_items(fact, "order_id", "product_id").groupBy("product_id").agg(F.sum(F.col("lines") * F.col("lines")).alias("_s"))
+    weights = checkpointed(squares.join(titles, "product_id").groupBy("title").agg(F.sum(F.sqrt("_s")).alias("weight")))
+    heaviest = weights.agg(F.max("weight")).first()[0] or 0.0
+    return product_pairs(only(weights.where(F.col("weight") * heaviest >= mark * (1 - 1e-9)).select("title")), k)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the jobs in this package.  AQE re-plans joins at
 # run time (broadcast only when the measured side is small, split skewed
@@ -60,10 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="ledgerlake-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return sc.getCheckpointDir() or folder
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder below the shared folder, for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, whatever reads it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -25,7 +25,22 @@ from ..functions.dates import month_start
 from ..functions.numbers import MONEY_DECIMAL
 from ..plans import gold, silver
 from ..sources.raw import FILE_POSITION, RAW_TABLES, SOURCE_FILE
-from .first_occurrence import BATCH_COLUMN, FirstOccurrenceSink, write_batch_partition
+from .first_occurrence import BATCH_COLUMN, FirstOccurrenceSink, read_batches, write_batch_partition
+
+
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("item_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("store_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
 
 
 def _text_schema(name: str) -> T.StructType:
@@ -71,29 +86,14 @@ def stream_order_lines_to_fact(
         seen_path=f"{target}/seen_lines", key="item_ref", publish=publish, out_path=f"{target}/fact_sales"
     )
     _run(read_export_stream(spark, lines_folder, "order_items"), sink, f"{target}/_checkpoint_lines")
-    return spark.read.parquet(f"{target}/fact_sales").drop(BATCH_COLUMN).select(*gold.FACT_COLUMNS)
+    return read_batches(spark, f"{target}/fact_sales", FACT_SCHEMA).select(*gold.FACT_COLUMNS)
 
 
 def stream_dedupe_orders(spark: SparkSession, orders_folder: str, target: str) -> DataFrame:
     """Pass each raw order number on once; returns the passed-on headers so far."""
     sink = FirstOccurrenceSink(seen_path=f"{target}/orders_once", key="order_ref")
     _run(read_export_stream(spark, orders_folder, "orders"), sink, f"{target}/_checkpoint_orders")
-    return spark.read.parquet(f"{target}/orders_once").select(*RAW_TABLES["orders"].columns)
-
-
-FACT_SCHEMA = T.StructType(
-    [
-        T.StructField("item_id", T.LongType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("store_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("revenue", T.DoubleType()),
-    ]
-)
+    return read_batches(spark, f"{target}/orders_once", _text_schema("orders")).drop(BATCH_COLUMN)
 
 
 def stream_monthly_revenue(spark: SparkSession, fact_folder: str, target: str) -> DataFrame:
@@ -128,7 +128,7 @@ def stream_monthly_revenue(spark: SparkSession, fact_folder: str, target: str) -
         .start()
     )
     query.awaitTermination()
-    return monthly_from_changes(spark.read.parquet(changes))
+    return monthly_from_changes(read_batches(spark, changes, per_order.schema))
 
 
 def monthly_from_changes(changes: DataFrame) -> DataFrame:

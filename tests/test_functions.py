@@ -9,6 +9,7 @@ from ledgerlake.functions import (
     line_revenue,
     parse_order_date,
     parse_registration_date,
+    percentage,
     repair_float_id,
     status_label,
     strict_long,
@@ -124,3 +125,30 @@ def test_rounded_ratio_of_money_and_counts(spark):
     )
     got = [r[0] for r in df.select(rounded_ratio("m", "n")).collect()]
     assert got == [want for _, _, want in rows]
+
+
+def test_quantities_are_rounded_once_from_the_full_text(spark):
+    values = ["2.49999999999", "2.4999999999999999999999", "+07.5", ".5", "-0.4", "5.", "2e3", "2147483647", "."]
+    got = [r[0] for r in one_column(spark, values).select(coerce_quantity("s")).collect()]
+    assert got == [2, 2, 8, 1, 0, 5, 2000, 2147483647, 1]
+
+
+@pytest.mark.parametrize("text", ["3000000000", "-99999999999999999999999", "1e300", "2147483647.5"])
+def test_quantities_that_do_not_fit_are_named(spark, text):
+    with pytest.raises(Exception, match="quantity does not fit: '" + text):
+        one_column(spark, [text]).select(coerce_quantity("s")).collect()
+
+
+def test_large_and_small_amounts(spark):
+    values = ["100000000000000", "123456789012345.67", "0.00499999999999"]
+    got = one_column(spark, values).select(lenient_amount("s").alias("p"), line_revenue(F.lit(1), lenient_amount("s")).cast("string")).collect()
+    assert [r[0] for r in got] == [1e14, 123456789012345.67, 0.00499999999999]
+    assert [r[1] for r in got] == ["100000000000000.00", "123456789012345.67", "0.00"]
+    with pytest.raises(Exception, match="amount does not fit: '1e999'"):
+        one_column(spark, ["1e999"]).select(lenient_amount("s")).collect()
+
+
+def test_percentages_of_very_large_wholes(spark):
+    df = spark.createDataFrame([("12345678901234567890123.45", "24691357802469135780246.90")], "p string, w string")
+    ratio = percentage(F.col("p").cast("decimal(38,2)"), F.col("w").cast("decimal(38,2)"))
+    assert df.select(ratio).first()[0] == 50.0

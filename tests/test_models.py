@@ -95,3 +95,16 @@ def test_value_clusters_are_a_k_means_fixed_point(spark, duck, sf_dir):
     centres = np.array([scaled[labels == k].mean(axis=0) for k in range(4)])
     nearest = np.argmin(((scaled[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert (nearest == labels).mean() >= 0.95
+
+
+def test_without_sales_the_models_return_empty_tables(spark, data_dir):
+    from dataclasses import replace
+
+    from ledgerlake.plans import models
+    from ledgerlake.plans.warehouse import lazy_warehouse
+
+    star = lazy_warehouse(spark, f"{data_dir}/sf0.001").star()
+    empty = replace(star, fact_sales=star.fact_sales.limit(0))
+    clusters, scores = models.customer_value_clusters(empty), models.repeat_buyer_propensity(empty)
+    assert clusters.columns == ["customer_id", "recency_days", "frequency", "monetary", "cluster"] and clusters.count() == 0
+    assert scores.columns[-1] == "propensity" and scores.count() == 0
