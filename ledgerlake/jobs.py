@@ -396,3 +396,7 @@ def repeat_buyer_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.monthly_revenue_forecast(_star(spark, source_dir))
+
+
+def category_pair_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.category_pair_orders(_star(spark, source_dir))

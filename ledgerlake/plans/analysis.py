@@ -488,3 +488,18 @@ def product_repeat_rate(star: Star) -> DataFrame:
         F.count(F.when(F.col("_orders") > 1, True)).alias("repeat_buyers"),
     )
     return counts.select("product_id", "buyers", "repeat_buyers", percentage("repeat_buyers", "buyers").alias("repeat_pct"))
+
+
+def category_pair_orders(star: Star) -> DataFrame:
+    """(category_1, category_2, orders, share_pct): orders with lines of both categories, out of all orders with sales.
+
+    Lines without a category are left out; a product listed with two categories counts for both.
+    """
+    categories = star.dim_products.where("category <> ''").select("product_id", "category").distinct()
+    held = star.fact_sales.select("order_id", "product_id").distinct().join(categories, "product_id").select("order_id", "category").distinct()
+    total = star.fact_sales.agg(F.count_distinct("order_id").alias("_total"))
+    pairs = pair_counts(held, "order_id", "category").crossJoin(F.broadcast(total))
+    return pairs.select(
+        F.col("item_1").alias("category_1"), F.col("item_2").alias("category_2"), F.col("baskets").alias("orders"),
+        percentage("baskets", "_total").alias("share_pct"),
+    )
