@@ -252,7 +252,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: f
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"
     )
     meetings = worded.select("text_key", "text").mapInArrow(_sign(4 * partitions), "bucket int, meetings binary")
-    met = meetings.repartition("bucket").mapInArrow(_meet(threshold, tolerance), "text_key long, near long")
+    # Stored, as the search for groups reads the pairs twice.
+    met = stored(meetings.repartition("bucket").mapInArrow(_meet(threshold, tolerance), "text_key long, near long"), "near-meetings")
     candidates = stored(connected_labels(met, "text_key", "near"), "near-candidates")
     copies = stored(worded.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")), "text-copies")
 
