@@ -42,31 +42,47 @@ def _out_of_range(text: Column, what: str, kind: str) -> Column:
     return F.raise_error(F.concat(F.lit(f"{what} does not fit: '"), text, F.lit("'"))).cast(kind)
 
 
-def lenient_amount(c: ColumnLike) -> Column:
+def is_integer(c: ColumnLike) -> Column:
+    """Whether ``strict_long`` can read the text."""
+    text = F.trim(as_col(c))
+    return text.rlike(_INTEGER_TEXT) & text.try_cast("long").isNotNull()
+
+
+def is_number(c: ColumnLike) -> Column:
+    """Whether the text, outer spaces ignored, is a decimal number."""
+    return F.trim(as_col(c)).rlike(_NUMBER_TEXT)
+
+
+def lenient_amount(c: ColumnLike, strict: bool = True) -> Column:
     """Decimal text as a double (cost, price), outer spaces ignored; junk gives NULL.
 
     '12,5', 'n/a', '' and NULL all give NULL.  A number beyond the range of a
-    double fails the job with an error naming it.
+    double fails the job with an error naming it (NULL instead when ``strict``
+    is False).
     """
     text = F.trim(as_col(c))
     value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER_TEXT), F.when(F.abs(value) < float("inf"), value).otherwise(_out_of_range(text, "amount", "double")))
+    fitting = F.when(F.abs(value) < float("inf"), value)
+    return F.when(is_number(c), F.coalesce(fitting, _out_of_range(text, "amount", "double")) if strict else fitting)
 
 
-def coerce_quantity(c: ColumnLike, default: int = 1) -> Column:
+def coerce_quantity(c: ColumnLike, default: int = 1, strict: bool = True) -> Column:
     """Quantity text rounded half away from zero to an int; junk gives ``default``.
 
     '3.0' and '2.5' give 3, '2.49999999999' gives 2, '0' and '-1' stay, 'x', ''
     and NULL give the default.  The first decimal decides, so nothing is rounded
-    twice.  A number that does not fit fails the job with an error naming it.
+    twice.  A number that does not fit fails the job with an error naming it
+    (NULL instead when ``strict`` is False).
     """
     text = F.trim(as_col(c))
     sign, whole, tenth = (F.regexp_extract(text, _PLAIN_NUMBER, group) for group in (1, 2, 3))
     size = F.when(whole == "", 0).otherwise(whole.try_cast("long")) + (tenth >= "5").cast("int")
     plain = F.when(sign == "-", -size).otherwise(size)
     value = F.when(text.rlike("[eE]"), F.round(text.try_cast("double"), 0).try_cast("long")).otherwise(plain)
-    fitting = F.coalesce(value.try_cast("int"), _out_of_range(text, "quantity", "int"))
-    return F.when(text.rlike(_NUMBER_TEXT), fitting).otherwise(F.lit(default))
+    fitting = value.try_cast("int")
+    if strict:
+        fitting = F.coalesce(fitting, _out_of_range(text, "quantity", "int"))
+    return F.when(is_number(c), fitting).otherwise(F.lit(default))
 
 
 def repair_float_id(c: ColumnLike) -> Column:

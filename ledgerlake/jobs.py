@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .plans import analysis, approximate, cleaning, models, quality, reports, warehouse
+from .plans import analysis, approximate, cleaning, models, quality, reports, review, warehouse
 from .plans.gold import Star
 from .plans.warehouse import RAW_NAMES, lazy_warehouse
 from .session import new_work_dir
@@ -400,3 +400,20 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_pair_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.category_pair_orders(_star(spark, source_dir))
+
+
+# ---- worklists for the exports ------------------------------------------------------
+
+
+def late_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = lazy_warehouse(spark, source_dir)
+    return review.late_status_changes(wh.bronze["orders"], wh.gold["fact_sales"])
+
+
+def unresolved_buyer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = lazy_warehouse(spark, source_dir)
+    return review.unresolved_buyer_candidates(wh.bronze["orders"], wh.silver["customers"])
+
+
+def source_value_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review.source_value_check(lazy_warehouse(spark, source_dir).bronze)

@@ -15,6 +15,7 @@ Two ways to get the fifteen tables:
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.raw import RAW_TABLES, check_sources_exist, read_raw, read_sources, source_paths
+from ..sources.raw import RAW_TABLES, read_sources
 from ..sources.tables import TableStore
 from . import gold, silver
 from .gold import Star
@@ -174,15 +175,16 @@ def audit_rows(spark: SparkSession, store: TableStore) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, sources: str | Mapping[str, str], target: str, multi_line: bool = True
+) -> DataFrame:
     """Full, idempotent refresh of the warehouse at ``target``; returns the audit.
 
-    Sources are checked first; then bronze, silver and gold are written in
-    dependency order, each table replaced whole.
+    ``sources`` is the folder with the exports, or a mapping from each table's
+    name to its Parquet or CSV path.  Sources are checked first; then bronze,
+    silver and gold are written in dependency order, each table replaced whole.
     """
-    paths = source_paths(source_dir)
-    check_sources_exist(spark, paths)
-    raw = {name: read_raw(spark, paths[name], RAW_TABLES[name]) for name in RAW_NAMES}
+    raw = read_sources(spark, sources, multi_line)
     store = TableStore(spark, target)
     bronze = stage_bronze(store, raw)
     silver_tables = build_silver(store, bronze)
