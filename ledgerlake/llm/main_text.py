@@ -3,7 +3,8 @@
 The standard library's parser reads a page as a stream of events, which are
 gathered into lines, one for each block of text.  Lines in elements that hold
 no article text by their name or role (menus, forms, adverts, comments) are set
-aside.  The text-to-tag ratios of the other lines are smoothed by a Gaussian
+aside, unless such an element turns out to be wrapped around the page's text.
+The text-to-tag ratios of the other lines are smoothed by a Gaussian
 and split at a threshold.  The main text is the innermost region of the page in
 which nearly all text above the threshold lies, short lines in it included.
 """
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +37,13 @@ REGIONS = frozenset(
     "nav noscript object ol script section select style svg table td template textarea title ul video audio".split()
 )
 NEVER_TEXT = frozenset(
-    "aside button canvas dialog form head iframe menu nav noscript object script select style svg template textarea title video audio".split()
+    "aside button canvas dialog head iframe menu nav noscript object script select style svg template textarea title video audio".split()
 )
 #: Elements that can be the region of the main text; an article is never split.
 SECTIONS = frozenset("article body div main section td".split())
 #: Share of the text above the threshold that a region must hold to be the main one.
 MOST = 0.9
-ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 #: Words in class and id values that mark what is no article text.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -49,27 +51,51 @@ MARKS = frozenset(
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 COMMENTS = frozenset("comment comments disqus replies respond".split())
+#: Elements in which the main text is announced.
+LANDMARKS = frozenset("article main h1".split())
 _WORDS = re.compile(r"[a-z]+")
 _TAG = re.compile(r"</?[a-zA-Z]")
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    #: Regions and marked elements around it, from the outside in.
+    regions: tuple[int, ...]
+    marks: tuple[int, ...]
+    article: bool
+
+
+class _Open(NamedTuple):
+    """An open element: what lies in it is never text, or is like a line's."""
+
+    tag: str = ""
+    never: bool = False
+    regions: tuple[int, ...] = (0,)
+    marks: tuple[int, ...] = ()
+    article: bool = False
+
+
 class _Lines(HTMLParser):
-    """Lines of text with their tags, the region that they lie in and whether that is an article."""
+    """Lines of text with their tags and the elements that they lie in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Of each open element: name, regions around it, whether it is set aside and lies in an article.
-        self.open: list[tuple[str, tuple[int, ...], bool, bool]] = [("", (0,), False, False)]
+        self.open = [_Open()]
         self.regions = 0
         self.tags = 0
         self.parts: list[str] = []
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.lines: list[Line] = []
+        #: Of each marked element: whether it is marked as comments.
+        self.marked: list[bool] = []
+        #: Names of the landmarks and the marked elements around them.
+        self.landmarks: list[tuple[str, tuple[int, ...]]] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, regions, _, article = self.open[-1]
-            self.lines.append((text, self.tags, regions, article))
+            around = self.open[-1]
+            self.lines.append(Line(text, self.tags, around.regions, around.marks, around.article))
             self.tags = 0
         self.parts.clear()
 
@@ -80,22 +106,35 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         self.tags += 1
         if tag in REGIONS:
-            _, regions, aside, article = self.open[-1]
-            aside = aside or self.set_aside(tag, dict(attrs), article)
+            _, never, regions, marks, article = self.open[-1]
+            named = dict(attrs)
+            never = never or self.never_text(tag, named, article)
+            if not never and (words := self.marks_of(tag, named)):
+                marks += (len(self.marked),)
+                self.marked.append(not COMMENTS.isdisjoint(words))
             if tag in SECTIONS and not article:
                 self.regions += 1
                 regions += (self.regions,)
-            self.open.append((tag, regions, aside, article or tag == "article"))
+            self.open.append(_Open(tag, never, regions, marks, article or tag == "article"))
+        if tag in LANDMARKS and not self.open[-1].never:
+            self.landmarks.append((tag, self.open[-1].marks))
 
     @staticmethod
-    def set_aside(tag: str, attrs: dict[str, str | None], article: bool) -> bool:
+    def never_text(tag: str, attrs: dict[str, str | None], article: bool) -> bool:
         if tag in NEVER_TEXT or tag == "footer" or tag == "header" and not article:
             return True
-        if "hidden" in attrs or attrs.get("aria-hidden") == "true" or attrs.get("role") in ROLES:
-            return True
-        marks = COMMENTS if tag in ("article", "body", "main") else MARKS
+        return attrs.get("role") in ROLES
+
+    @staticmethod
+    def marks_of(tag: str, attrs: dict[str, str | None]) -> set[str]:
+        """What speaks against text in an element; ``body`` and ``main`` hold the text whatever they are called."""
+        if tag in ("body", "main"):
+            return set()
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-        return not marks.isdisjoint(_WORDS.findall(names))
+        found = (COMMENTS if tag == "article" else MARKS).intersection(_WORDS.findall(names))
+        if tag == "form" or attrs.get("role") == "form" or "hidden" in attrs or attrs.get("aria-hidden") == "true":
+            return {tag, *found}
+        return set(found)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -108,12 +147,12 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in REGIONS:
             for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][0] == tag:
+                if self.open[at].tag == tag:
                     del self.open[at:]
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if not self.open[-1].never:
             self.parts.append(data)
 
 
@@ -125,6 +164,40 @@ def smoothed(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:
     return np.convolve(ratios, weights)[middle] / np.convolve(np.ones(len(ratios)), weights)[middle]
 
 
+def dense(lines: list[Line]) -> np.ndarray:
+    """Lines whose smoothed text-to-tag ratio reaches the threshold."""
+    ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
+    level = smoothed(ratios)
+    return level >= min(ratios.std(), level.max())
+
+
+def without_marked(page: _Lines) -> list[Line]:
+    """The lines outside marked elements; one that is wrapped around the page's text doesn't count as marked.
+
+    A wrapper holds most of the dense text, and either a landmark or nearly all
+    that is left.  Long comments below a short article hold neither.
+    """
+    lines = page.lines
+    if not any(line.marks for line in lines):
+        return lines
+    sizes = [len(line.text) if above else 0 for line, above in zip(lines, dense(lines))]
+    held: Counter[int] = Counter()
+    for line, size in zip(lines, sizes):
+        held.update(dict.fromkeys(line.marks, size))
+    wrappers: set[int] = set()
+    # Marks are numbered from the outside in; at most a few hold more than half.
+    for mark in sorted(mark for mark, size in held.items() if 2 * size > sum(sizes)):
+        inside = wrappers | {mark}
+        landmarks = [(tag, mark in marks) for tag, marks in page.landmarks if inside.issuperset(marks)]
+        outside = sum(len(line.text) for line in lines if wrappers.issuperset(line.marks) and mark not in line.marks)
+        spare = 0 if page.marked[mark] else (1 - MOST) * held[mark]
+        announced = any(within for _, within in landmarks)
+        elsewhere = any(tag != "h1" and not within for tag, within in landmarks)
+        if announced or outside <= spare and not elsewhere:
+            wrappers.add(mark)
+    return [line for line in lines if wrappers.issuperset(line.marks)]
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's main text, with an empty line between them."""
     # A comment or tag that never ends reaches to the end of the page; the parser would look for its end again and again.
@@ -136,20 +209,18 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    if any(article for *_, article in lines):
-        lines = [line for line in lines if line[3]]
+    lines = without_marked(parser)
+    if any(line.article for line in lines):
+        lines = [line for line in lines if line.article]
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
-    level = smoothed(ratios)
     held: Counter[int] = Counter()
-    for (text, _, regions, _), above in zip(lines, level >= min(ratios.std(), level.max())):
+    for line, above in zip(lines, dense(lines)):
         if above:
-            held.update(dict.fromkeys(regions, len(text)))
+            held.update(dict.fromkeys(line.regions, len(line.text)))
     # Regions are numbered from the outside in.
     main = max(region for region, size in held.items() if size >= MOST * held[0])
-    return "\n\n".join(text for text, _, regions, _ in lines if main in regions)
+    return "\n\n".join(line.text for line in lines if main in line.regions)
 
 
 def extract_main_text(pages: DataFrame, keep: list[str]) -> DataFrame:

@@ -25,6 +25,18 @@ def test_without_an_article_the_densest_region_counts():
     assert main_text(page(body)).split("\n\n") == ["Title", LONG.strip(), "Short.", LONG.strip()]
 
 
+def test_marked_elements_around_the_whole_text_are_read():
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    wanted = ["Title", LONG.strip(), LONG.strip()]
+    comments = f"<div id='comments'><p>{LONG * 9}</p></div>"
+    for around in ("<form action='/'>{}</form>", "<div class='has-sidebar'>{}</div>", "<form><div class='has-sidebar'>{}</div></form>"):
+        assert main_text(page(around.format(f"<div>{text}</div>{comments}"))).split("\n\n") == wanted
+        assert main_text(page(around.format(f"<article>{text}</article>{comments}"))).split("\n\n") == wanted
+        assert main_text(page(around.format(f"<p>{LONG}</p>"))) == LONG.strip()
+    assert main_text(f"<body class='comments-open'><div>{text}</div>{comments}</body>").split("\n\n") == wanted
+    assert main_text(page(f"<div class='ad'>{LONG}</div><article></article>")) == ""
+
+
 def test_broken_pages_end():
     for html in ("<!-- " * 20_000, "<a " * 20_000, "</div" * 20_000, "<" * 20_000):
         main_text("<p>x</p>" + html)
