@@ -6,7 +6,8 @@ no article text by their name or role (menus, forms, adverts, comments) are set
 aside, unless such an element turns out to be wrapped around the page's text.
 The text-to-tag ratios of the other lines are smoothed by a Gaussian
 and split at a threshold.  The main text is the innermost region of the page in
-which nearly all text above the threshold lies, short lines in it included.
+which nearly all text above the threshold lies, or an article element that holds
+most of it, short lines in it included.  Cards that link to other pages go.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +55,7 @@ MARKS = frozenset(
 COMMENTS = frozenset("comment comments disqus replies respond".split())
 #: Elements in which the main text is announced.
 LANDMARKS = frozenset("article main h1".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORDS = re.compile(r"[a-z]+")
 _TAG = re.compile(r"</?[a-zA-Z]")
 
@@ -63,7 +66,12 @@ class Line(NamedTuple):
     #: Regions and marked elements around it, from the outside in.
     regions: tuple[int, ...]
     marks: tuple[int, ...]
-    article: bool
+    #: Region of the article element that it lies in, or 0.
+    article: int
+    #: Level of the heading that it is, or 0.
+    heading: int
+    #: Whether at least half of it is links.
+    linked: bool
 
 
 class _Open(NamedTuple):
@@ -73,7 +81,9 @@ class _Open(NamedTuple):
     never: bool = False
     regions: tuple[int, ...] = (0,)
     marks: tuple[int, ...] = ()
-    article: bool = False
+    article: int = 0
+    #: Whether a link was open where it starts.
+    link: bool = False
 
 
 class _Lines(HTMLParser):
@@ -84,6 +94,9 @@ class _Lines(HTMLParser):
         self.open = [_Open()]
         self.regions = 0
         self.tags = 0
+        self.heading = 0
+        self.link = False
+        self.link_chars = 0
         self.parts: list[str] = []
         self.lines: list[Line] = []
         #: Of each marked element: whether it is marked as comments.
@@ -95,18 +108,26 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             around = self.open[-1]
-            self.lines.append(Line(text, self.tags, around.regions, around.marks, around.article))
+            linked = 2 * self.link_chars >= len(text)
+            self.lines.append(Line(text, self.tags, around.regions, around.marks, around.article, self.heading, linked))
             self.tags = 0
         self.parts.clear()
+        self.link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
         elif tag == "br":
             self.parts.append(" ")
+        elif tag == "a":
+            self.link = any(name == "href" for name, _ in attrs)
+        if tag in HEADINGS:
+            self.heading = int(tag[1])
+        elif tag == "p":
+            self.heading = 0
         self.tags += 1
         if tag in REGIONS:
-            _, never, regions, marks, article = self.open[-1]
+            _, never, regions, marks, article, _ = self.open[-1]
             named = dict(attrs)
             never = never or self.never_text(tag, named, article)
             if not never and (words := self.marks_of(tag, named)):
@@ -115,12 +136,14 @@ class _Lines(HTMLParser):
             if tag in SECTIONS and not article:
                 self.regions += 1
                 regions += (self.regions,)
-            self.open.append(_Open(tag, never, regions, marks, article or tag == "article"))
+                if tag == "article":
+                    article = self.regions
+            self.open.append(_Open(tag, never, regions, marks, article, self.link))
         if tag in LANDMARKS and not self.open[-1].never:
             self.landmarks.append((tag, self.open[-1].marks))
 
     @staticmethod
-    def never_text(tag: str, attrs: dict[str, str | None], article: bool) -> bool:
+    def never_text(tag: str, attrs: dict[str, str | None], article: int) -> bool:
         if tag in NEVER_TEXT or tag == "footer" or tag == "header" and not article:
             return True
         return attrs.get("role") in ROLES
@@ -144,16 +167,23 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
+        if tag in HEADINGS:
+            self.heading = 0
+        elif tag == "a":
+            self.link = False
         self.tags += 1
         if tag in REGIONS:
             for at in range(len(self.open) - 1, 0, -1):
                 if self.open[at].tag == tag:
+                    self.heading, self.link = 0, self.open[at].link
                     del self.open[at:]
                     break
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].never:
             self.parts.append(data)
+            if self.link:
+                self.link_chars += len(" ".join(data.split()))
 
 
 def smoothed(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:
@@ -198,6 +228,42 @@ def without_marked(page: _Lines) -> list[Line]:
     return [line for line in lines if wrappers.issuperset(line.marks)]
 
 
+def without_cards(lines: list[Line]) -> list[Line]:
+    """The lines outside article elements that only announce other pages.
+
+    Such a card has a link for its heading, or a link and little else, and is
+    much shorter than the main text, which is no card itself: where all
+    articles are of that kind, they are what the page is about.
+    """
+    articles: dict[int, list[Line]] = {}
+    held: Counter[int] = Counter()
+    for line, above in zip(lines, dense(lines)):
+        articles.setdefault(line.article, []).append(line)
+        held[line.article] += len(line.text) if above and not line.linked else 0
+    cards = set()
+    for article, inside in articles.items():
+        headings = [line.linked for line in inside if line.heading]
+        few = len(inside) - len(headings) <= 2
+        if article and (any(headings[:1]) or few and any(line.linked for line in inside)):
+            cards.add(article)
+    longest = max(held, key=held.__getitem__)
+    if longest in cards:
+        return lines
+    return [line for line in lines if line.article not in cards or 2 * held[line.article] >= held[longest]]
+
+
+def main_region(lines: list[Line], above: np.ndarray) -> int:
+    """The article that holds most of the dense text, or else the innermost region with nearly all of it."""
+    held: Counter[int] = Counter()
+    for line in compress(lines, above):
+        held.update(dict.fromkeys(line.regions, len(line.text)))
+    for article in {line.article for line in lines} - {0}:
+        if 2 * held[article] > held[0]:
+            return article
+    # Regions are numbered from the outside in.
+    return max(region for region, size in held.items() if size >= MOST * held[0])
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's main text, with an empty line between them."""
     # A comment or tag that never ends reaches to the end of the page; the parser would look for its end again and again.
@@ -210,16 +276,10 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_line()
     lines = without_marked(parser)
-    if any(line.article for line in lines):
-        lines = [line for line in lines if line.article]
     if not lines:
         return ""
-    held: Counter[int] = Counter()
-    for line, above in zip(lines, dense(lines)):
-        if above:
-            held.update(dict.fromkeys(line.regions, len(line.text)))
-    # Regions are numbered from the outside in.
-    main = max(region for region, size in held.items() if size >= MOST * held[0])
+    lines = without_cards(lines)
+    main = main_region(lines, dense(lines))
     return "\n\n".join(line.text for line in lines if main in line.regions)
 
 

@@ -37,6 +37,17 @@ def test_marked_elements_around_the_whole_text_are_read():
     assert main_text(page(f"<div class='ad'>{LONG}</div><article></article>")) == ""
 
 
+def test_cards_in_article_elements_are_not_the_main_text():
+    card = "<article><h3><a href='/{0}'>Other story {0}</a></h3><p>What happened elsewhere, in a few words.</p></article>"
+    cards = "".join(map(card.format, range(9)))
+    text = f"<h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p>"
+    wanted = ["Title", LONG.strip(), "Short.", LONG.strip()]
+    assert main_text(page(f"<div>{text}</div><div>{cards}</div>")).split("\n\n") == wanted
+    assert main_text(page(f"<main>{text}{cards}</main>")).split("\n\n") == wanted
+    assert main_text(page(f"<article>{text}</article>{cards}")).split("\n\n") == wanted
+    assert main_text(page(f"<main>{cards}</main>")).count("Other story") == 9
+
+
 def test_broken_pages_end():
     for html in ("<!-- " * 20_000, "<a " * 20_000, "</div" * 20_000, "<" * 20_000):
         main_text("<p>x</p>" + html)
