@@ -7,7 +7,8 @@ aside, unless such an element turns out to be wrapped around the page's text.
 The text-to-tag ratios of the other lines are smoothed by a Gaussian
 and split at a threshold.  The main text is the innermost region of the page in
 which nearly all text above the threshold lies, or an article element that holds
-most of it, short lines in it included.  Cards that link to other pages go.
+most of it, short lines in it included.  Headlines, leads and other text around
+that region are added; link lists and cards that announce other pages go.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import compress
+from itertools import compress, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -194,10 +195,10 @@ def smoothed(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:
     return np.convolve(ratios, weights)[middle] / np.convolve(np.ones(len(ratios)), weights)[middle]
 
 
-def dense(lines: list[Line]) -> np.ndarray:
-    """Lines whose smoothed text-to-tag ratio reaches the threshold."""
+def dense(lines: list[Line], smooth: bool = True) -> np.ndarray:
+    """Lines whose text-to-tag ratio, smoothed or their own, reaches the threshold."""
     ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
-    level = smoothed(ratios)
+    level = smoothed(ratios) if smooth else ratios
     return level >= min(ratios.std(), level.max())
 
 
@@ -264,6 +265,44 @@ def main_region(lines: list[Line], above: np.ndarray) -> int:
     return max(region for region, size in held.items() if size >= MOST * held[0])
 
 
+def widened(lines: list[Line], above: np.ndarray, main: int) -> list[bool]:
+    """Which lines lie in the main region or are text around it.
+
+    Around it, dense lines count, and so do whole regions that consist mostly
+    of them.  Other lines between these count if no region of their own sets
+    them apart, and headings if text follows that they can belong to.
+    """
+    chain = next(line.regions for line in lines if main in line.regions)
+    chain = chain[: chain.index(main) + 1]
+    kept = [main in line.regions for line in lines]
+    if all(kept):
+        return kept
+    # The outermost region around a line that isn't around the main region too, or 0.
+    apart = [next((a for a, b in zip_longest(line.regions, chain) if a != b), None) or 0 for line in lines]
+    # A short notice below the main text is near dense lines, but has none of its own.
+    end = len(kept) - kept[::-1].index(True)
+    alone = dense(lines, smooth=False)
+    solid = {0, *apart[:end], *compress(apart, alone)}
+    text = [bool(near) and not line.linked and region in solid for line, near, region in zip(lines, above | alone, apart)]
+    balance: Counter[int] = Counter()
+    for line, region, is_text in zip(lines, apart, text):
+        if is_text or line.linked or not line.heading:
+            balance[region] += len(line.text) if is_text else -len(line.text)
+    for at, region in enumerate(apart):
+        kept[at] = kept[at] or text[at] or region > 0 and balance[region] > 0
+    # From the end of the page: text belongs to the heading before it and to higher ones above that.
+    follows, level = False, 7
+    for at in range(len(lines) - 1, -1, -1):
+        heading = lines[at].heading
+        if heading and follows and not (apart[at] and lines[at].linked):
+            kept[at] = kept[at] or kept[at + 1] or heading < level
+        if kept[at]:
+            follows, level = True, heading or 7
+    for at in range(kept.index(True), len(kept) - kept[::-1].index(True)):
+        kept[at] = kept[at] or not apart[at] and not lines[at].linked
+    return kept
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's main text, with an empty line between them."""
     # A comment or tag that never ends reaches to the end of the page; the parser would look for its end again and again.
@@ -279,8 +318,8 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     lines = without_cards(lines)
-    main = main_region(lines, dense(lines))
-    return "\n\n".join(line.text for line in lines if main in line.regions)
+    above = dense(lines)
+    return "\n\n".join(line.text for line in compress(lines, widened(lines, above, main_region(lines, above))))
 
 
 def extract_main_text(pages: DataFrame, keep: list[str]) -> DataFrame:

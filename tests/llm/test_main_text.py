@@ -48,6 +48,18 @@ def test_cards_in_article_elements_are_not_the_main_text():
     assert main_text(page(f"<main>{cards}</main>")).count("Other story") == 9
 
 
+def test_text_around_the_main_region_is_kept():
+    links = "<div>" + "".join(f"<p><a href='/{i}'>link {i}</a></p>" for i in range(12)) + "</div>"
+    body = f"<div><p>{LONG}</p><p>Short.</p>" + f"<p>{LONG}</p>" * 12 + "</div>"
+    wanted = [LONG.strip(), "Short."] + [LONG.strip()] * 12
+    head = "<h1>Title</h1><p>Lead</p>"
+    for html in (f"<main>{head}{body}</main>", f"{links}<main>{head}{body}</main>{links}", f"<div>{head}{links}{body}<h3>More</h3>{links}</div>"):
+        assert main_text(page(html)).split("\n\n") == ["Title", "Lead", *wanted]
+    assert main_text(page(f"<main>{head}<article>{body}</article></main>")).split("\n\n") == ["Title", "Lead", *wanted]
+    assert main_text(page(f"{body}<div><h2>End</h2><p>{LONG}</p></div>{links}")).split("\n\n") == [*wanted, "End", LONG.strip()]
+    assert main_text(page(f"{links}{body}<div>All rights reserved</div>")).split("\n\n") == wanted
+
+
 def test_broken_pages_end():
     for html in ("<!-- " * 20_000, "<a " * 20_000, "</div" * 20_000, "<" * 20_000):
         main_text("<p>x</p>" + html)
