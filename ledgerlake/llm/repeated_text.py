@@ -16,9 +16,13 @@ are sorted by induction from a sample that depends on content alone:
    earlier follows from that byte and the order just found, and so do their
    common prefixes, step by step down to the earliest start.  Neighbours that
    agree in ``size`` bytes are repeats of the first of them.
+4. *Common seeds.*  A passage that very many documents share has as many
+   suffixes at one seed.  Above a fixed number they aren't sorted: each string
+   that they represent is hashed, and an aggregation finds its first place.
 
-Equality of stretches is judged by two 64-bit hashes; a task holds one partition
-of seeds at a time, and nothing is collected to the driver.
+Equality of stretches and of strings at common seeds is judged by two 64-bit
+hashes; a task holds one partition of the other seeds at a time, and nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ from ledgerlake.llm.hashing import byte_sums, changes, inverse_powers, mixed
 from ledgerlake.llm.stored import slices, stored
 
 SEED = 32
+#: Rows of one seed that are sorted in memory; seeds with more are common.
+SORTED = 1000
+#: Rows that a task gathers before it looks for common seeds among them.
+GATHERED = 1 << 21
 
 #: A seed at ``at`` represents the strings that start ``most`` to ``least`` bytes before it.
 _SEEDS = np.dtype([
@@ -134,38 +142,75 @@ def _sample(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return sample
 
 
-def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats of whole stretches (``seed`` null), and the seeds whose text must be looked at."""
+def _settle(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows whose seed has no other row; the other rows, by seed and stretch; which of these repeat a whole stretch."""
+    order = np.argsort(rows["seed"], kind="stable")
+    new = changes(rows["seed"][order])
+    alone = new & np.append(new[1:], True)
+    single, rows = rows[order[alone]], rows[order[~alone]]
+    rows = rows[np.lexsort((rows["at"], rows["doc"], rows["stretch"], rows["seed"]))]
+    new_stretch = changes(rows["seed"]) | changes(rows["stretch"])
+    return single, rows, _later(new_stretch, rows["doc"], rows["at"])
+
+
+def _per_seed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row, the sum of ``values`` over the rows of its seed; ``rows`` are sorted by seed."""
+    starts = np.flatnonzero(changes(rows["seed"])) if len(rows) else np.zeros(0, np.int64)
+    return np.repeat(np.add.reduceat(values.astype(np.int64), starts), np.diff(np.append(starts, len(rows)))) if len(rows) else starts
 
-    def told(rows: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
+
+def _compare_stretches(most_rows: int, gathered: int = GATHERED) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Repeats of whole stretches (``seed`` null), and the seeds whose text must be looked at.
+
+    Seeds with more than ``most_rows`` rows are ``common``; their rows are
+    passed on as they come.
+    """
+
+    def told(rows: np.ndarray, settled: bool = False, common: bool = False) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(rows), 100_000):
             part = rows[start : start + 100_000]
             seeds = pa.nulls(len(part), pa.int64()) if settled else pa.array(part["seed"].view(np.int64))
             columns = [pa.array(part[name].astype(np.int64)) for name in _PLACES]
-            yield pa.RecordBatch.from_arrays([seeds, *columns], ["seed", *_PLACES])
-
-    held = []
-    for batch in batches:
-        held += map(_unpack, batch.column("seeds").to_pylist())
-        for data in batch.column("repeats").to_pylist():
-            yield from told(_unpack(data), True)
-    if not held:
-        return
-    rows = np.concatenate(held)
-    held.clear()
-    order = np.argsort(rows["seed"], kind="stable")
-    new = changes(rows["seed"][order])
-    alone = new & np.append(new[1:], True)
-    rows = rows[order[~alone]]
-    rows = rows[np.lexsort((rows["at"], rows["doc"], rows["stretch"], rows["seed"]))]
-    new_seed = changes(rows["seed"])
-    new_stretch = new_seed | changes(rows["stretch"])
-    settled = _later(new_stretch, rows["doc"], rows["at"])
-    yield from told(rows[settled], True)
-    if len(rows):
-        starts = np.flatnonzero(new_seed)
-        differing = np.repeat(np.add.reduceat(new_stretch, starts), np.diff(np.append(starts, len(rows)))) > 1
-        yield from told(rows[~settled & differing], False)
+            arrays = [seeds, *columns, pa.array(np.full(len(part), common))]
+            yield pa.RecordBatch.from_arrays(arrays, ["seed", *_PLACES, "common"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        count, limit = 0, gathered
+        common = np.zeros(0, np.uint64)
+        for batch in batches:
+            for data in batch.column("repeats").to_pylist():
+                yield from told(_unpack(data), settled=True)
+            for data in batch.column("seeds").to_pylist():
+                rows = _unpack(data)
+                if len(common):
+                    known = np.isin(rows["seed"], common)
+                    yield from told(rows[known], common=True)
+                    rows = rows[~known]
+                held.append(rows)
+                count += len(rows)
+                if count >= limit:
+                    single, rows, settled = _settle(np.concatenate(held))
+                    yield from told(rows[settled], settled=True)
+                    rows = rows[~settled]
+                    many = _per_seed(rows, np.ones(len(rows))) > most_rows
+                    yield from told(rows[many], common=True)
+                    common = np.union1d(common, rows["seed"][many])
+                    held = [single, rows[~many]]
+                    count = sum(map(len, held))
+                    limit = max(gathered, 2 * count)
+        if not held:
+            return
+        _, rows, settled = _settle(np.concatenate(held))
+        held.clear()
+        yield from told(rows[settled], settled=True)
+        differing = _per_seed(rows, changes(rows["seed"]) | changes(rows["stretch"])) > 1
+        rows = rows[~settled & differing]
+        many = _per_seed(rows, np.ones(len(rows))) > most_rows
+        yield from told(rows[many], common=True)
+        yield from told(rows[~many])
+
+    return compare
 
 
 def _texts_at_seeds(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -173,17 +218,17 @@ def _texts_at_seeds(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            out: list[list] = [[] for _ in range(8)]
+            out: list[list] = [[] for _ in range(9)]
             columns = (batch.column("doc"), batch.column("text_key"), batch.column("text").cast(pa.binary()), batch.column("places"))
             for doc, key, text, places in zip(*(c.to_pylist() for c in columns)):
                 for place in places:
                     at, most, least = place["at"], place["most"], place["least"]
                     after, before = text[at : at + size - least], text[at - most : at][::-1]
-                    for column, value in zip(out, (place["seed"], doc, key, at, most, least, after, before)):
+                    for column, value in zip(out, (place["seed"], doc, key, at, most, least, place["common"], after, before)):
                         column.append(value)
-            kinds = [pa.int64()] * 6 + [pa.binary()] * 2
+            kinds = [pa.int64()] * 6 + [pa.bool_()] + [pa.binary()] * 2
             arrays = [pa.array(values, kind) for values, kind in zip(out, kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, ["seed", *_PLACES, "after", "before"])
+            yield pa.RecordBatch.from_arrays(arrays, ["seed", *_PLACES, "common", "after", "before"])
 
     return cut
 
@@ -265,32 +310,65 @@ def _induce(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return induce
 
 
-def repeated_ranges(texts: DataFrame, size: int = 100) -> DataFrame:
+def _strings(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hash and start of every string of ``size`` bytes that the seeds represent."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "after", 50_000):
+            pieces = [b[::-1] + a for b, a in zip(batch.column("before").to_pylist(), batch.column("after").to_pylist())]
+            lengths = np.array([*map(len, pieces)])
+            counts = lengths - size + 1
+            row = np.repeat(np.arange(len(pieces)), counts)
+            step = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+            at = (np.cumsum(lengths) - lengths)[row] + step
+            text = np.frombuffer(b"".join(pieces), np.uint8)
+            sums, back = byte_sums(text), inverse_powers(len(text))
+            string = mixed((sums[at + size] - sums[at]) * back[at]).view(np.int64)
+            seed, doc, key, place, most = (batch.column(n).to_numpy()[row] for n in ("seed", "doc", "text_key", "at", "most"))
+            arrays = [pa.array(values) for values in (seed, string, doc, key, place - most + step)]
+            yield pa.RecordBatch.from_arrays(arrays, ["seed", "string", "doc", "text_key", "start"])
+
+    return hashed
+
+
+def _repeats_at_common_seeds(suffixes: DataFrame, size: int) -> DataFrame:
+    """Ranges of the strings that also start earlier, without gathering the rows of a seed or string."""
+    strings = suffixes.mapInArrow(_strings(size), "seed long, string long, doc long, text_key long, start long")
+    found = strings.groupBy("seed", "string").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("places"))
+    # Stored, so that the join is between plain shuffles, where Spark splits a string with very many places.
+    firsts = stored(found.where("places > 1").select("seed", "string", "first"), "first-places")
+    later = strings.join(firsts, ["seed", "string"]).where("doc != first.doc or start != first.start")
+    return later.selectExpr("doc", "text_key", "start", f"start + {size} as end")
+
+
+def repeated_ranges(texts: DataFrame, size: int = 100, most_rows: int = SORTED) -> DataFrame:
     """``doc``, ``text_key`` and the ``ranges`` (start, end) of bytes to remove, for texts that repeat others.
 
     ``texts`` holds ``doc``, ``text_key`` and ``text``, none of them null.
+    At most ``most_rows`` suffixes of one seed are sorted in memory; the result doesn't depend on it.
     """
     if not SEED < size <= SEED + 255:
         raise ValueError(f"size must lie between {SEED + 1} and {SEED + 255}")
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = ", ".join(f"{name} long" for name in _PLACES)
     seeds = texts.mapInArrow(_sample(size, 4 * partitions), "bucket int, seeds binary, repeats binary")
-    compared = stored(seeds.repartition("bucket").mapInArrow(_compare_stretches, f"seed long, {places}"), "repeated-seeds")
+    compared = stored(seeds.repartition("bucket").mapInArrow(_compare_stretches(most_rows), f"seed long, {places}, common boolean"), "repeated-seeds")
 
     open_places = (
         compared.where("seed is not null")
         .groupBy("doc", "text_key")
-        .agg(F.collect_set(F.struct("seed", "at", "most", "least")).alias("places"))
+        .agg(F.collect_set(F.struct("seed", "at", "most", "least", "common")).alias("places"))
     )
-    suffixes = (
-        texts.join(open_places, ["doc", "text_key"])
-        .mapInArrow(_texts_at_seeds(size), f"seed long, {places}, after binary, before binary")
-        .repartition("seed")
-        .sortWithinPartitions("seed", "after")
+    cut = texts.join(open_places, ["doc", "text_key"]).mapInArrow(
+        _texts_at_seeds(size), f"seed long, {places}, common boolean, after binary, before binary"
     )
-    induced = suffixes.mapInArrow(_induce(size), "doc long, text_key long, start long, end long")
+    # Stored, as both kinds of seeds and the search for first places read them.
+    suffixes = stored(cut, "seed-texts")
+    ordered = suffixes.where("not common").drop("common").repartition("seed").sortWithinPartitions("seed", "after")
+    induced = ordered.mapInArrow(_induce(size), "doc long, text_key long, start long, end long")
+    common = _repeats_at_common_seeds(suffixes.where("common"), size)
     whole = compared.where("seed is null").selectExpr("doc", "text_key", "at - most as start", f"at - least + {size} as end")
-    return whole.unionAll(induced).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return whole.unionAll(induced).unionAll(common).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
 def _merged(ranges: list[dict]) -> list[tuple[int, int]]:
@@ -304,7 +382,7 @@ def _merged(ranges: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(docs: DataFrame, keep: list[str], size: int = 100) -> DataFrame:
+def without_repeats(docs: DataFrame, keep: list[str], size: int = 100, most_rows: int = SORTED) -> DataFrame:
     """``row`` (the columns ``keep``), ``n_bytes``, the ``removed`` ranges and the bytes that are ``left``.
 
     Of equal strings of ``size`` bytes in the UTF-8 texts, the one in the
@@ -316,7 +394,7 @@ def without_repeats(docs: DataFrame, keep: list[str], size: int = 100) -> DataFr
     row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     text = F.coalesce("text", F.lit(""))
     whole = docs.select(F.struct(*keep).alias("row"), row_id.alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    ranges = repeated_ranges(whole.select("doc", "text_key", "text"), size)
+    ranges = repeated_ranges(whole.select("doc", "text_key", "text"), size, most_rows)
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     schema = T.StructType([
         whole.schema["row"], T.StructField("n_bytes", T.LongType()), T.StructField("removed", span), T.StructField("left", T.BinaryType()),

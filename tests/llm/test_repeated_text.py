@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerlake.llm.repeated_text import remove_repeats, without_repeats
+from ledgerlake.llm.repeated_text import _SEEDS, _compare_stretches, _pack, remove_repeats, without_repeats
 
 
 def brute_force(docs, size):
@@ -35,14 +36,14 @@ def made_up_documents(seed):
     return list(dict(docs).items())
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_exactly_the_repeated_bytes_go(spark, seed):
+@pytest.mark.parametrize(("seed", "most_rows"), [(1, 1000), (2, 1000), (1, 3), (2, 1)])
+def test_exactly_the_repeated_bytes_go(spark, seed, most_rows):
     docs = made_up_documents(seed)
     table = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
     wanted = brute_force([(i, t.encode()) for i, t in docs], 100)
     texts = dict(docs)
     assert any(w.any() for w in wanted.values())
-    for row in without_repeats(table, ["doc_id"]).collect():
+    for row in without_repeats(table, ["doc_id"], most_rows=most_rows).collect():
         gone = np.zeros(row.n_bytes, bool)
         for span in row.removed:
             assert not gone[max(0, span["start"] - 1) : span["end"] + 1].any()
@@ -52,6 +53,25 @@ def test_exactly_the_repeated_bytes_go(spark, seed):
         assert bytes(row.left) == np.frombuffer(texts[doc_id].encode(), np.uint8)[~gone].tobytes()
 
 
+def test_rows_of_a_common_seed_are_not_gathered():
+    read = 0
+
+    def batches():
+        nonlocal read
+        for read in range(1, 101):
+            rows = np.zeros(50, _SEEDS)
+            rows["seed"], rows["doc"] = 7, np.arange(50) + 50 * read
+            rows["stretch"] = rows["doc"]
+            yield pa.RecordBatch.from_pydict({"seeds": [_pack(rows)], "repeats": [b""]})
+
+    passed = 0
+    for batch in _compare_stretches(100, gathered=200)(batches()):
+        assert batch.column("common").to_pylist() == [True] * batch.num_rows
+        passed += batch.num_rows
+        assert 50 * read - passed <= 200
+    assert passed == 5000
+
+
 def test_odd_rows(spark):
     passage = "é" + " ".join(f"wörd{i}" for i in range(40))
     rows = [(2, passage, 9, "a"), (2, passage, 9, "b"), (None, "Z" + passage, 9, "c"), (1, None, 0, "d"), (3, "", 0, "e")]
