@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.hashing import byte_sums, changes, inverse_powers, mixed
@@ -234,19 +234,13 @@ def _verify(threshold: float, tolerance: float) -> Callable[[Iterator[pa.RecordB
     return verify
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-7) -> DataFrame:
-    """``doc_id``, its class and its links, one row per row of ``docs``.
+def _text_key() -> Column:
+    """What copies of a text have in common; null for texts without a word."""
+    return F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text"))
 
-    ``class_id`` is the least ``doc_id`` that a chain of copies and links leads
-    to.  ``n_links`` counts the other texts with a similarity of ``threshold``
-    or more (copies of one text count once), ``n_copies`` the rows that hold
-    the same text, this one included.
 
-    Words end at ASCII white space; texts under five words are one shingle.
-    Null texts and texts without a word are alone in their class.  A null
-    ``doc_id`` names no class: a class of such rows only has a null
-    ``class_id``.  Rows with the same id are judged by their own texts.
-    """
+def _text_classes(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Of each text with a word: its least ``doc_id``, what its class has in common (``linked``), and the class's counts."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"
@@ -281,10 +275,25 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: f
     counts = links.groupBy("text_key").agg(F.sum("links").alias("n_links"))
     texts = copies.join(groups, "text_key", "left").join(counts, "text_key", "left").withColumn("linked", F.coalesce("linked", "text_key"))
     least = texts.groupBy("linked").agg(F.min("first_id").alias("class_id"))
-    classes = stored(texts.join(least, "linked").select("text_key", "class_id", "n_links", "n_copies"), "near-classes")
+    columns = ("text_key", "first_id", "linked", "class_id", "n_links", "n_copies")
+    return stored(texts.join(least, "linked").select(*columns), "near-classes")
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-7) -> DataFrame:
+    """``doc_id``, its class and its links, one row per row of ``docs``.
+
+    ``class_id`` is the least ``doc_id`` that a chain of copies and links leads
+    to.  ``n_links`` counts the other texts with a similarity of ``threshold``
+    or more (copies of one text count once), ``n_copies`` the rows that hold
+    the same text, this one included.
 
-    key = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text"))
-    every = docs.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"))
+    Words end at ASCII white space; texts under five words are one shingle.
+    Null texts and texts without a word are alone in their class.  A null
+    ``doc_id`` names no class: a class of such rows only has a null
+    ``class_id``.  Rows with the same id are judged by their own texts.
+    """
+    classes = _text_classes(docs, threshold, tolerance)
+    every = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"))
     return every.join(classes, "text_key", "left").select(
         "doc_id",
         F.when(F.col("n_copies").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
@@ -294,9 +303,25 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: f
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that are near duplicates of one with a smaller ``doc_id``.
+    """``docs`` with one document of each class of near duplicates: that with the smallest ``doc_id``.
 
-    Rows with a null ``doc_id`` stay.
+    A null ``doc_id`` comes after all others.  Of texts with the same id, that
+    with the least hash stays, and of copies with the same id, the row with the
+    least values.  Texts without a word stay.
     """
-    surplus = near_duplicate_classes(docs, threshold).where("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    chosen = (
+        _text_classes(docs, threshold, 1e-7)
+        .groupBy("linked")
+        .agg(F.min(F.struct(F.col("first_id").isNull().alias("last"), "first_id", "text_key")).alias("one"))
+        .select(F.col("one.text_key").alias("chosen_key"), F.col("one.first_id").alias("chosen_id"))
+    )
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _text_key().alias("key"), F.col("doc_id").cast("long").alias("id"))
+    is_chosen = (F.col("key") == F.col("chosen_key")) & F.col("id").eqNullSafe(F.col("chosen_id"))
+    kept = rows.join(chosen, is_chosen, "left").where("key is null or chosen_key is not null").select("row", "key", "id")
+    copies = rows.where("key is not null").groupBy("key", "id").count().where("count > 1")
+    tied = stored(copies.select(F.col("key").alias("tied_key"), F.col("id").alias("tied_id")), "tied-copies")
+    if not tied.isEmpty():
+        is_tied = (F.col("key") == F.col("tied_key")) & F.col("id").eqNullSafe(F.col("tied_id"))
+        least = kept.join(tied, is_tied, "left_semi").groupBy("key", "id").agg(F.min("row").alias("row"))
+        kept = kept.join(tied, is_tied, "left_anti").unionByName(least)
+    return kept.select("row.*")

@@ -69,5 +69,12 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id long")
     found = sorted((r.doc_id or 0, r.class_id or 0, r.n_links, r.n_copies) for r in near.near_duplicate_classes(docs).collect())
     assert found == [(0, 0, 0, 1), (0, 4, 0, 4), (1, 1, 0, 1), (2, 2, 0, 1), (3, 3, 0, 1), (4, 4, 0, 4), (4, 4, 0, 4), (5, 4, 0, 4), (6, 6, 1, 1), (7, 6, 1, 1)]
-    assert sorted(r.class_id for r in near.keep_one_per_class(docs).collect()) == [1, 5, 5, 5, 5, 6, 8, 9]
+    assert sorted(r.class_id for r in near.keep_one_per_class(docs).collect()) == [1, 5, 5, 5, 5, 9]
     assert near.near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_one_document_stays_where_ids_are_shared(spark):
+    long = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, long), (2, long + " x"), (2, "another text"), (None, "no id"), (None, "no id"), (3, long), (4, "same"), (4, "same"), (5, None)]
+    kept = near.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(1, long), (2, "another text"), (None, "no id"), (4, "same"), (5, None)} and len(kept) == 5
