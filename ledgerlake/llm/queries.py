@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    collocations,
     language_id,
     main_text,
     mixing,
     near_duplicates,
     packing,
+    periodic_runs,
     quality_rules,
     repeated_text,
+    sharding,
     token_counts,
     vector_search,
     web_archive,
@@ -98,3 +101,35 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     tagger = language_id.learn_languages(docs.where("not held_out"))
     named = language_id.identify(docs, tagger, ["doc_id", "held_out"])
     return named.select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document: its periodic runs counted, the one with most periods, and checksums of all runs and of what stays."""
+    found = periodic_runs.periodic_runs(docs, ["doc_id"])
+    # Of runs with equally many periods the first stays: they come by start, then period.
+    longer = "best is null or r.length * best.period > best.length * r.period"
+    best = F.expr(f"aggregate(runs, cast(null as struct<start: bigint, length: bigint, period: bigint>), (best, r) -> if({longer}, r, best))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("best", best).select(
+        "row.doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among eight with nearly equal numbers of bytes, and its place there."""
+    docs = _table(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return sharding.place_in_shards(docs, ["doc_id", "text_crc32"], 8).select(
+        "row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language in the documents."""
+    return collocations.collocations(_table(spark, folder, "documents"))
