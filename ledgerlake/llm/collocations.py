@@ -1,9 +1,8 @@
 """Collocations: phrases whose words occur together far more often than by chance.
 
 1. *Routing.*  Every word starts a suffix: itself and the words after it, up to
-   the longest phrase or the end of its piece of text.  Equal suffixes of a block
-   of texts are sent once, with their number, to the bucket of their two leading
-   words; the number of buckets grows with the corpus.
+   the longest phrase or the end of its piece of text.  It is sent to the bucket of
+   its two leading words; the number of buckets grows with the corpus.
 2. *Sorting.*  Within a bucket, multikey quicksort splits the suffixes three ways
    by one word: smaller, equal, greater.  The equal ones go on to their next word.
    How many are equal is how often the phrase read so far occurs, and whatever
@@ -12,23 +11,21 @@
 
 A pair of leading words that very many suffixes share would overload its bucket.
 A sample of the texts finds such pairs, and phrases that begin with them are
-routed by all their words, each with its own number.  The sample changes where
+routed by all their words, each once per block of texts with its number.  The sample changes where
 phrases are counted, never the counts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
-from zlib import crc32
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.hashing import changes, mixed
+from ledgerlake.llm.hashing import byte_sums, changes, inverse_powers, mixed
 from ledgerlake.llm.stored import slices, stored
 
 LONGEST = 5
@@ -43,59 +40,73 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _READ = bytes.maketrans(_ENDS + b"\t" + _UPPER, b"." * len(_ENDS) + b" " + _UPPER.lower())
 
 
+def _word_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, lang: np.ndarray) -> np.ndarray:
+    """A hash of each word and the code of its language, the same wherever the word is read."""
+    sums = byte_sums(text)
+    return mixed((sums[end] - sums[start]) * inverse_powers(len(text))[start]) + lang
+
+
+def _lang_code(lang: bytes) -> int:
+    return int.from_bytes(blake2b(lang, digest_size=8).digest(), "little")
+
+
 class _Suffixes:
-    """The suffixes of a block of texts: ``words[d]`` numbers each one's word ``d`` (0: none)."""
+    """The suffixes of a block of texts: ``words[d]`` numbers each one's word ``d`` (0: none).
+
+    ``key`` holds the hash of each number's word.  The last numbers stand for all
+    words of each language; their word is empty.
+    """
 
     def __init__(self, langs: list[bytes], texts: list[bytes]):
-        number = count(1)
-        known: dict[bytes, defaultdict[bytes, int]] = {}
-        parts = []
-        for lang, text in zip(langs, texts):
-            if lang not in known:
-                # An end of a piece is 0.  The empty word stands for all words of the language.
-                known[lang] = defaultdict(number.__next__, {b".": 0})
-                known[lang][b""]
-            tokens = text.translate(_READ).replace(b".", b" . ").split()
-            tokens.append(b".")
-            parts.append(np.fromiter(map(known[lang].__getitem__, tokens), np.int32, len(tokens)))
-        words = np.concatenate([*parts, np.zeros(LONGEST, np.int32)])
-        self.known = known
-        self.names: list[tuple[bytes, bytes]] = [(b"", b"")] * next(number)
-        for lang, numbers in known.items():
-            for word, at in numbers.items():
-                if at:
-                    self.names[at] = lang, word
-        starts = np.flatnonzero(words)
-        self.words = [words[starts]]
-        for depth in range(1, LONGEST):
-            self.words.append(np.where(self.words[-1] > 0, words[starts + depth], 0))
+        self.text = np.frombuffer(b".".join(texts).translate(_READ) + b".", np.uint8)
+        stops = self.text == ord(".")
+        edges = np.flatnonzero(np.diff((stops | (self.text == ord(" "))).view(np.int8), prepend=np.int8(1)))
+        start, end = edges[::2], edges[1::2]
+        piece = np.cumsum(stops, dtype=np.int32)[start]
+
+        self.langs = sorted(set(langs))
+        codes = np.array([_lang_code(lang) for lang in self.langs], np.uint64)
+        text_langs = np.searchsorted(self.langs, langs)
+        starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+        lang = text_langs[np.searchsorted(starts, start, "right") - 1]
+        keys, first, number = np.unique(_word_keys(self.text, start, end, codes[lang]), return_index=True, return_inverse=True)
+
+        none, totals = np.zeros(1, np.int64), np.zeros(len(codes), np.int64)
+        self.start, self.end = (np.concatenate([none, side[first], totals]) for side in (start, end))
+        self.lang = np.concatenate([none, lang[first], np.arange(len(codes))]).astype(np.int32)
+        self.key = np.concatenate([none.astype(np.uint64), keys, mixed(none.astype(np.uint64)) + codes])
+        self.times = np.concatenate([none, np.bincount(number, minlength=len(keys)), np.bincount(lang, minlength=len(codes))])
+        self.words = np.zeros((LONGEST, len(start)), np.int32)
+        self.words[0] = number + 1
+        for depth in range(1, min(LONGEST, len(start))):
+            self.words[depth, :-depth] = self.words[0, depth:] * (piece[depth:] == piece[:-depth])
 
     def pairs(self) -> np.ndarray:
-        return (self.words[0].astype(np.int64) << 32) | self.words[1]
+        """A hash of each suffix's two leading words."""
+        return mixed(self.key[self.words[0]]) + self.key[self.words[1]]
 
-    def word_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The words that occur, and those that stand for a language, with their numbers of occurrences."""
-        counts = np.bincount(self.words[0], minlength=len(self.names))
-        for numbers in self.known.values():
-            counts[numbers[b""]] = counts[[*numbers.values()]].sum()
-        found = np.flatnonzero(counts)
-        return found.astype(np.int32), counts[found]
+    def names(self, numbers: np.ndarray) -> bytes:
+        """The words of these numbers, each with a line end."""
+        start, size = self.start[numbers], self.end[numbers] - self.start[numbers] + 1
+        ends = np.cumsum(size)
+        out = self.text[np.arange(size.sum()) + np.repeat(start - ends + size, size)]
+        out[ends - 1] = ord("\n")
+        return out.tobytes()
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Suffixes]:
-    for batch in slices(batches, "text", 16_000_000):
+    for batch in slices(batches, "text", 4_000_000):
         yield _Suffixes(*(batch.column(name).cast(pa.binary()).to_pylist() for name in ("lang", "text")))
 
 
 def _common_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs with a large part of a block's words; null words with the number of all."""
+    """Pairs with a large part of a block's words; null with the number of all words."""
     for suffixes in _texts(batches):
-        pairs, counts = np.unique(suffixes.pairs(), return_counts=True)
-        often = (counts * HOT_PARTS > len(suffixes.words[0])) & (pairs & 0xFFFFFFFF > 0)
-        rows = [(*suffixes.names[pair >> 32], suffixes.names[pair & 0xFFFFFFFF][1]) for pair in pairs[often].tolist()]
-        columns = [*zip(*rows, (None,) * 3)]
-        arrays = [*(pa.array(column, pa.binary()) for column in columns), pa.array([*counts[often].tolist(), len(suffixes.words[0])], pa.int64())]
-        yield pa.RecordBatch.from_arrays(arrays, ["lang", "first", "second", "times"])
+        size = suffixes.words.shape[1]
+        pairs, counts = np.unique(suffixes.pairs()[suffixes.words[1] > 0].view(np.int64), return_counts=True)
+        often = counts * HOT_PARTS > size
+        arrays = [pa.array([*pairs[often].tolist(), None], pa.int64()), pa.array([*counts[often].tolist(), size], pa.int64())]
+        yield pa.RecordBatch.from_arrays(arrays, ["pair", "times"])
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -107,95 +118,79 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
-def _route(buckets: int, hot: list[tuple[bytes, bytes, bytes]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Suffixes with how often each occurs in its block, packed by bucket.
+def _columns(data: bytes, numbers: np.ndarray) -> np.ndarray:
+    """Packed columns of suffixes, with each local number of a word replaced."""
+    size = len(data) // LONGEST
+    return np.stack([numbers[_from_planes(data[at : at + size])] for at in range(0, max(size, 1) * LONGEST, max(size, 1))])
 
-    A row counts for the phrases of ``least`` words up to all of its words.
-    """
 
-    def rows_of(suffixes: _Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        single, times = suffixes.word_counts()
-        alone = np.zeros((LONGEST, len(single)), np.int32)
-        alone[0] = single
-        parts = [(alone, np.ones(len(single), np.int32), times)]
-        words = np.stack(suffixes.words)[:, suffixes.words[1] > 0]
-        pairs = (words[0].astype(np.int64) << 32) | words[1]
-        common = [(suffixes.known[lang].get(a, 0) << 32) | suffixes.known[lang].get(b, 0) for lang, a, b in hot if lang in suffixes.known]
-        is_hot = np.isin(pairs, common)
-        for depth in range(2, LONGEST + 1):
-            phrase = words[:, is_hot & (words[depth - 1] > 0)]
-            phrase[depth:] = 0
-            parts.append((phrase, np.full(phrase.shape[1], depth, np.int32), None))
-        parts.append((words[:, ~is_hot], np.full(np.count_nonzero(~is_hot), 2, np.int32), None))
-        merged = [part if part[2] is not None else _merge(*part[:2]) for part in parts]
-        return tuple(np.concatenate(column, axis=-1) for column in zip(*merged))
+def _route(buckets: int, hot: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Suffixes packed by bucket.  A row counts ``times`` for the phrases of ``least`` words up to all of its words."""
+    hot_pairs = np.array(hot, np.int64).view(np.uint64)
+
+    def parts(suffixes: _Suffixes) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        single = np.zeros((LONGEST, len(suffixes.key) - 1), np.int32)
+        single[0] = np.arange(1, len(suffixes.key))
+        yield single, 1, suffixes.times[1:]
+        is_pair = suffixes.words[1] > 0
+        is_hot = is_pair & np.isin(suffixes.pairs(), hot_pairs)
+        ordinary = suffixes.words[:, is_pair & ~is_hot]
+        yield ordinary, 2, np.ones(ordinary.shape[1], np.int64)
+        for depth in range(2, LONGEST + 1) if is_hot.any() else ():
+            phrases = suffixes.words[:depth, is_hot & (suffixes.words[depth - 1] > 0)]
+            phrases, times = np.unique(phrases, axis=1, return_counts=True)
+            yield np.pad(phrases, ((0, LONGEST - depth), (0, 0))), depth, times
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in _texts(batches):
-            words, least, times = rows_of(suffixes)
-            codes = np.array([crc32(word, crc32(lang)) for lang, word in suffixes.names], np.uint64)
-            codes[0] = 0
-            key = mixed(codes[words[0]]) + codes[words[1]]
-            whole = least > 2
-            for depth in range(2, LONGEST):
-                key[whole] = mixed(key[whole]) + codes[words[depth][whole]]
-            bucket = (mixed(key) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            starts = np.flatnonzero(changes(bucket[order]))
-            langs = {lang: at for at, lang in enumerate(suffixes.known)}
-            local = np.zeros(len(suffixes.names), np.int32)
-            packed = []
-            for own in np.split(order, starts[1:]) if len(order) else []:
-                part = words[:, own]
-                local[part.ravel()] = 1
-                local[0] = 0
-                used = np.flatnonzero(local)
-                local[used] = np.arange(1, len(used) + 1)
-                names = [suffixes.names[i] for i in used.tolist()]
-                packed.append((
-                    b"\n".join(word for _, word in names), _planes(np.array([langs[lang] for lang, _ in names])),
-                    b"".join(_planes(local[column]) for column in part), _planes(least[own]), times[own].astype("<i8").tobytes(),
-                ))
-                local[used] = 0
-            columns = [*zip(*packed)] or [()] * 5
-            arrays = [pa.array(bucket[order][starts], pa.int32()), pa.array([[*langs]] * len(packed), pa.list_(pa.binary())), *(pa.array(c, pa.binary()) for c in columns)]
+            local = np.zeros(len(suffixes.key), np.int32)
+            rows = []
+            for words, least, times in parts(suffixes):
+                key = mixed(suffixes.key[words[0]]) + suffixes.key[words[1]]
+                for depth in range(2, least):
+                    key = mixed(key) + suffixes.key[words[depth]]
+                bucket = (mixed(key) % np.uint64(buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                starts = np.flatnonzero(changes(bucket[order]))
+                for own in np.split(order, starts[1:]) if len(order) else []:
+                    part = words[:, own]
+                    local[part] = 1
+                    local[0] = 0
+                    used = np.flatnonzero(local)
+                    local[used] = np.arange(1, len(used) + 1)
+                    packed = b"".join(_planes(local[column]) for column in part)
+                    rows.append((int(bucket[own[0]]), suffixes.langs, suffixes.names(used), _planes(suffixes.lang[used]), packed, least, _planes(times[own])))
+                    local[used] = 0
+            types = [pa.int32(), pa.list_(pa.binary()), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.binary()]
+            columns = [*zip(*rows)] or [()] * len(types)
+            arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
             yield pa.RecordBatch.from_arrays(arrays, ["bucket", "langs", "names", "name_langs", "words", "least", "times"])
 
     return route
 
 
-def _merge(words: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Equal columns of ``words`` made one, with their number.  All have the same ``least``."""
-    if not words.shape[1]:
-        return words, least, np.zeros(0, np.int64)
-    # Leading words in order, then a hash of the others.  Where hashes collide, equal columns may stay apart.
-    rest = np.zeros(words.shape[1], np.uint64)
-    for column in words[2:]:
-        rest = mixed(rest) + column.astype(np.uint64)
-    lead = (words[0].astype(np.uint64) << np.uint64(41)) | (words[1].astype(np.uint64) << np.uint64(18))
-    order = np.argsort(lead | (mixed(rest) >> np.uint64(46)))
-    words = words[:, order]
-    new = np.ones(words.shape[1], bool)
-    new[1:] = (words[:, 1:] != words[:, :-1]).any(axis=0)
-    starts = np.flatnonzero(new)
-    return words[:, starts], least[starts], np.diff(np.append(starts, len(new)))
-
-
 def frequent_phrases(words: np.ndarray, least: np.ndarray, times: np.ndarray, often: int) -> Iterator[tuple[int, int, int]]:
     """Phrases that occur ``often`` or more: a suffix that starts with each, its number of words, and its occurrences.
 
     ``words[d]`` numbers each suffix's word ``d`` (0: none), ``times`` says how
     often it occurs, and ``least`` from how many words on it counts.
     """
-    parts = [(np.arange(len(times)), 0)]
+    # Where a word is too rare to go on with a frequent phrase, its suffixes end.
+    ends = np.zeros(len(times), bool)
+    words = words.copy()
+    for column in words:
+        ends |= np.bincount(column, times)[column] < often
+        column[ends] = 0
+    parts = [(np.flatnonzero(np.count_nonzero(words, axis=0) >= least), 0)]
     while parts:
         rows, depth = parts.pop()
-        if times[rows].sum() < often:
+        if len(rows) < often and times[rows].sum() < often:
             continue
         word = words[depth][rows]
         pivot = word[len(word) // 2]
-        smaller, equal = word < pivot, word == pivot
+        equal = word == pivot
         if not equal.all():
+            smaller = word < pivot
             parts += [(rows[smaller], depth), (rows[~(smaller | equal)], depth)]
             rows = rows[equal]
         if pivot:
@@ -211,23 +206,30 @@ def _count(often: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     """The frequent phrases of each bucket, from rows sorted by bucket."""
 
     def counted(held: list[dict]) -> pa.RecordBatch:
-        numbers: defaultdict[tuple[bytes, bytes], int] = defaultdict(count(1).__next__)
-        words, least, times = [], [], []
+        names = b"".join(row["names"] for row in held)
+        text = np.frombuffer(names, np.uint8)
+        end = np.flatnonzero(text == ord("\n"))
+        start = np.append(0, end[:-1] + 1)
+        langs = [lang for row in held for lang in row["langs"]]
+        codes = {lang: _lang_code(lang) for lang in set(langs)}
+        before = np.cumsum([0, *(len(row["langs"]) for row in held)])
+        lang = np.concatenate([_from_planes(row["name_langs"]) + at for row, at in zip(held, before)])
+        key = _word_keys(text, start, end, np.array([codes[name] for name in langs], np.uint64)[lang])
+        _, first, number = np.unique(key, return_index=True, return_inverse=True)
+
+        words, at = [], 0
         for row in held:
-            langs = [row["langs"][i] for i in _from_planes(row["name_langs"]).tolist()]
-            names = np.array([0, *map(numbers.__getitem__, zip(langs, row["names"].split(b"\n")))], np.int32)
-            own = _from_planes(row["least"])
-            size = 4 * len(own)
-            words.append(np.stack([names[_from_planes(row["words"][d * size : (d + 1) * size])] for d in range(LONGEST)]))
-            least.append(own)
-            times.append(np.frombuffer(row["times"], "<i8"))
+            own = np.append(0, number[at : at + len(row["name_langs"]) // 4] + 1).astype(np.int32)
+            at += len(own) - 1
+            words.append(_columns(row["words"], own))
+        times = [_from_planes(row["times"]).astype(np.int64) for row in held]
+        least = np.repeat([row["least"] for row in held], [*map(len, times)])
         held.clear()
         words = np.concatenate(words, axis=1)
-        names = [(b"", b""), *numbers]
         out = []
-        for row, depth, occurs in frequent_phrases(words, np.concatenate(least), np.concatenate(times), often):
-            phrase = [names[i] for i in words[:depth, row].tolist()]
-            out.append((phrase[0][0], b" ".join(word for _, word in phrase), depth, occurs))
+        for row, depth, occurs in frequent_phrases(words, least, np.concatenate(times), often):
+            spots = first[words[:depth, row] - 1].tolist()
+            out.append((langs[lang[spots[0]]], b" ".join(names[start[i] : end[i]] for i in spots), depth, occurs))
         columns = [*zip(*out)] or [()] * 4
         text = [pa.array(column, pa.binary()).view(pa.string()) for column in columns[:2]]
         return pa.RecordBatch.from_arrays([*text, *(pa.array(column, pa.int64()) for column in columns[2:])], ["lang", "phrase", "words", "times"])
@@ -253,13 +255,13 @@ def phrase_counts(docs: DataFrame, often: int = 100) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     part = min(1.0, SAMPLED_DOCS / max(1, texts.count()))
-    sampled = texts.sample(part, 13).mapInArrow(_common_pairs, "lang binary, first binary, second binary, times long")
-    most = sampled.groupBy("lang", "first", "second").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "first").limit(HOT_PARTS + 1).collect()
+    sampled = texts.sample(part, 13).mapInArrow(_common_pairs, "pair long, times long")
+    most = sampled.groupBy("pair").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "pair").limit(HOT_PARTS + 1).collect()
     total = max((r["times"] for r in most), default=0)
-    hot = [(bytes(r["lang"]), bytes(r["first"]), bytes(r["second"])) for r in most if r["first"] is not None and r["times"] * HOT_PARTS > total]
+    hot = [r["pair"] for r in most if r["pair"] is not None and r["times"] * HOT_PARTS > total]
 
     buckets = 1 + int(total / part) // BUCKET_WORDS
-    packed = "bucket int, langs array<binary>, names binary, name_langs binary, words binary, least binary, times binary"
+    packed = "bucket int, langs array<binary>, names binary, name_langs binary, words binary, least int, times binary"
     routed = texts.mapInArrow(_route(buckets, hot), packed).repartition(buckets, "bucket").sortWithinPartitions("bucket")
     return routed.mapInArrow(_count(often), "lang string, phrase string, words long, times long")
 
