@@ -18,6 +18,7 @@ phrases are counted, never the counts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -30,7 +31,7 @@ from ledgerlake.llm.stored import slices, stored
 
 LONGEST = 5
 #: Words whose suffixes share a bucket, on average.
-BUCKET_WORDS = 2_000_000
+BUCKET_WORDS = 1_000_000
 #: Pairs with more than this part of the sampled words are routed by whole phrases; there can't be more of them.
 HOT_PARTS = 400
 SAMPLED_DOCS = 20_000
@@ -118,12 +119,6 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
-def _columns(data: bytes, numbers: np.ndarray) -> np.ndarray:
-    """Packed columns of suffixes, with each local number of a word replaced."""
-    size = len(data) // LONGEST
-    return np.stack([numbers[_from_planes(data[at : at + size])] for at in range(0, max(size, 1) * LONGEST, max(size, 1))])
-
-
 def _route(buckets: int, hot: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Suffixes packed by bucket.  A row counts ``times`` for the phrases of ``least`` words up to all of its words."""
     hot_pairs = np.array(hot, np.int64).view(np.uint64)
@@ -176,17 +171,17 @@ def frequent_phrases(words: np.ndarray, least: np.ndarray, times: np.ndarray, of
     often it occurs, and ``least`` from how many words on it counts.
     """
     # Where a word is too rare to go on with a frequent phrase, its suffixes end.
-    ends = np.zeros(len(times), bool)
-    words = words.copy()
-    for column in words:
-        ends |= np.bincount(column, times)[column] < often
-        column[ends] = 0
-    parts = [(np.flatnonzero(np.count_nonzero(words, axis=0) >= least), 0)]
+    length = np.zeros(len(times), np.int8)
+    for depth, column in enumerate(words):
+        common = np.bincount(column, times) >= often
+        common[0] = False
+        length[(length == depth) & common[column]] += 1
+    parts = [(np.flatnonzero(length >= least), 0)]
     while parts:
         rows, depth = parts.pop()
         if len(rows) < often and times[rows].sum() < often:
             continue
-        word = words[depth][rows]
+        word = np.where(length[rows] > depth, words[depth][rows], 0)
         pivot = word[len(word) // 2]
         equal = word == pivot
         if not equal.all():
@@ -206,30 +201,40 @@ def _count(often: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     """The frequent phrases of each bucket, from rows sorted by bucket."""
 
     def counted(held: list[dict]) -> pa.RecordBatch:
-        names = b"".join(row["names"] for row in held)
-        text = np.frombuffer(names, np.uint8)
-        end = np.flatnonzero(text == ord("\n"))
-        start = np.append(0, end[:-1] + 1)
-        langs = [lang for row in held for lang in row["langs"]]
-        codes = {lang: _lang_code(lang) for lang in set(langs)}
-        before = np.cumsum([0, *(len(row["langs"]) for row in held)])
-        lang = np.concatenate([_from_planes(row["name_langs"]) + at for row, at in zip(held, before)])
-        key = _word_keys(text, start, end, np.array([codes[name] for name in langs], np.uint64)[lang])
-        _, first, number = np.unique(key, return_index=True, return_inverse=True)
-
-        words, at = [], 0
+        keys = []
         for row in held:
-            own = np.append(0, number[at : at + len(row["name_langs"]) // 4] + 1).astype(np.int32)
-            at += len(own) - 1
-            words.append(_columns(row["words"], own))
-        times = [_from_planes(row["times"]).astype(np.int64) for row in held]
-        least = np.repeat([row["least"] for row in held], [*map(len, times)])
-        held.clear()
-        words = np.concatenate(words, axis=1)
+            text = np.frombuffer(row["names"], np.uint8)
+            end = np.flatnonzero(text == ord("\n"))
+            lang = np.array([*map(_lang_code, row["langs"])], np.uint64)[_from_planes(row["name_langs"])]
+            keys.append(_word_keys(text, np.append(0, end[:-1] + 1), end, lang))
+        before = np.cumsum([0, *map(len, keys)])
+        _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        number = number.astype(np.int32) + 1
+
+        size = np.array([len(row["times"]) // 4 for row in held])
+        ends = np.cumsum(size)
+        words = np.zeros((LONGEST, ends[-1]), np.int32)
+        times = np.concatenate([_from_planes(row["times"]) for row in held])
+        for row, start, end, at, to in zip(held, ends - size, ends, before, before[1:]):
+            own = np.append(np.int32(0), number[at:to])
+            for depth, column in enumerate(words):
+                column[start:end] = own[_from_planes(row["words"][depth * 4 * (end - start) : (depth + 1) * 4 * (end - start)])]
+            del row["words"], row["times"]
+
+        @cache
+        def names(at: int) -> list[bytes]:
+            return held[at]["names"].split(b"\n")
+
         out = []
-        for row, depth, occurs in frequent_phrases(words, least, np.concatenate(times), often):
-            spots = first[words[:depth, row] - 1].tolist()
-            out.append((langs[lang[spots[0]]], b" ".join(names[start[i] : end[i]] for i in spots), depth, occurs))
+        for row, depth, occurs in frequent_phrases(words, np.repeat(np.array([row["least"] for row in held], np.int8), size), times, often):
+            # Where each word of the phrase was first named: the packed row, and the place there.
+            spots = first[words[:depth, row] - 1]
+            owners = np.searchsorted(before, spots, "right") - 1
+            phrase = b" ".join(names(own)[at] for own, at in zip(owners.tolist(), (spots - before[owners]).tolist()))
+            own = held[owners[0]]
+            lang = own["langs"][_from_planes(own["name_langs"])[spots[0] - before[owners[0]]]]
+            out.append((lang, phrase, depth, occurs))
+        held.clear()
         columns = [*zip(*out)] or [()] * 4
         text = [pa.array(column, pa.binary()).view(pa.string()) for column in columns[:2]]
         return pa.RecordBatch.from_arrays([*text, *(pa.array(column, pa.int64()) for column in columns[2:])], ["lang", "phrase", "words", "times"])
