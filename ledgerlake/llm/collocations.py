@@ -35,6 +35,8 @@ BUCKET_WORDS = 1_000_000
 #: Pairs with more than this part of the sampled words are routed by whole phrases; there can't be more of them.
 HOT_PARTS = 400
 SAMPLED_DOCS = 20_000
+#: Words of about so many bytes are hashed at a time.
+HASHED_BYTES = 1 << 18
 
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -43,8 +45,15 @@ _READ = bytes.maketrans(_ENDS + b"\t" + _UPPER, b"." * len(_ENDS) + b" " + _UPPE
 
 def _word_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, lang: np.ndarray) -> np.ndarray:
     """A hash of each word and the code of its language, the same wherever the word is read."""
-    sums = byte_sums(text)
-    return mixed((sums[end] - sums[start]) * inverse_powers(len(text))[start]) + lang
+    keys = np.zeros(len(start), np.uint64)
+    edges = np.searchsorted(start, np.arange(0, len(text) + HASHED_BYTES, HASHED_BYTES))
+    for first, last in zip(edges, edges[1:]):
+        if first < last:
+            zero = start[first]
+            sums = byte_sums(text[zero : end[last - 1]])
+            own = start[first:last] - zero
+            keys[first:last] = (sums[end[first:last] - zero] - sums[own]) * inverse_powers(len(sums))[own]
+    return mixed(keys) + lang
 
 
 def _lang_code(lang: bytes) -> int:
@@ -96,7 +105,7 @@ class _Suffixes:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Suffixes]:
-    for batch in slices(batches, "text", 4_000_000):
+    for batch in slices(batches, "text", 2_000_000):
         yield _Suffixes(*(batch.column(name).cast(pa.binary()).to_pylist() for name in ("lang", "text")))
 
 
