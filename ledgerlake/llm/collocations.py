@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from ledgerlake.llm.hashing import byte_sums, changes, inverse_powers, mixed
 from ledgerlake.llm.stored import slices, stored
@@ -163,7 +164,7 @@ def _route(buckets: int, hot: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
                     used = np.flatnonzero(local)
                     local[used] = np.arange(1, len(used) + 1)
                     packed = b"".join(_planes(local[column]) for column in part)
-                    rows.append((int(bucket[own[0]]), suffixes.langs, suffixes.names(used), _planes(suffixes.lang[used]), packed, least, _planes(times[own])))
+                    rows.append((int(bucket[own[0]]), suffixes.langs, compress(suffixes.names(used), 1), _planes(suffixes.lang[used]), compress(packed, 1), least, _planes(times[own])))
                     local[used] = 0
             types = [pa.int32(), pa.list_(pa.binary()), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.binary()]
             columns = [*zip(*rows)] or [()] * len(types)
@@ -212,7 +213,7 @@ def _count(often: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     def counted(held: list[dict]) -> pa.RecordBatch:
         keys = []
         for row in held:
-            text = np.frombuffer(row["names"], np.uint8)
+            text = np.frombuffer(decompress(row["names"]), np.uint8)
             end = np.flatnonzero(text == ord("\n"))
             lang = np.array([*map(_lang_code, row["langs"])], np.uint64)[_from_planes(row["name_langs"])]
             keys.append(_word_keys(text, np.append(0, end[:-1] + 1), end, lang))
@@ -226,13 +227,14 @@ def _count(often: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
         times = np.concatenate([_from_planes(row["times"]) for row in held])
         for row, start, end, at, to in zip(held, ends - size, ends, before, before[1:]):
             own = np.append(np.int32(0), number[at:to])
+            packed, part = decompress(row["words"]), 4 * (end - start)
             for depth, column in enumerate(words):
-                column[start:end] = own[_from_planes(row["words"][depth * 4 * (end - start) : (depth + 1) * 4 * (end - start)])]
+                column[start:end] = own[_from_planes(packed[depth * part : (depth + 1) * part])]
             del row["words"], row["times"]
 
         @cache
         def names(at: int) -> list[bytes]:
-            return held[at]["names"].split(b"\n")
+            return decompress(held[at]["names"]).split(b"\n")
 
         out = []
         for row, depth, occurs in frequent_phrases(words, np.repeat(np.array([row["least"] for row in held], np.int8), size), times, often):
