@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .plans import analysis, approximate, cleaning, models, quality, reports, review, warehouse
+from .plans import analysis, approximate, cleaning, models, quality, reconciliation, reports, review, warehouse
 from .plans.gold import Star
 from .plans.warehouse import RAW_NAMES, lazy_warehouse
 from .session import new_work_dir
@@ -248,6 +248,11 @@ def report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_suite_rows(warehouse.stored_warehouse(spark, target).star())
 
 
+def report_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per revenue report, the line revenue it misses and that it counts more than once."""
+    return reconciliation.report_revenue_reconciliation(lazy_warehouse(spark, source_dir))
+
+
 # ---- further analyses -------------------------------------------------------------
 
 

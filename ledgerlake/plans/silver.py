@@ -114,7 +114,7 @@ def silver_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def resolved_order_items(raw: DataFrame, products: DataFrame) -> DataFrame:
-    """Silver order-line columns plus ``raw_product``.
+    """Silver order-line columns plus ``raw_product``, raw ``item_ref`` and file order.
 
     The product is looked up by exact title; a title held by k products gives
     k rows, no match gives one row with a NULL product id.
@@ -128,6 +128,9 @@ def resolved_order_items(raw: DataFrame, products: DataFrame) -> DataFrame:
         coerce_quantity("qty").alias("quantity"),
         lenient_amount("price").alias("price"),
         F.col("product").alias("raw_product"),
+        F.col("item_ref"),
+        F.col(SOURCE_FILE),
+        F.col(FILE_POSITION),
     )
 
 
