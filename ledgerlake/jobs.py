@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .plans import analysis, approximate, cleaning, models, quality, reconciliation, reports, review, warehouse
+from .plans import analysis, approximate, cleaning, models, quality, recommendations, reconciliation, reports, review, warehouse
 from .plans.gold import Star
 from .plans.warehouse import RAW_NAMES, lazy_warehouse
 from .session import new_work_dir
@@ -403,6 +403,11 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.monthly_revenue_forecast(_star(spark, source_dir))
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five titles per buying customer that they are likeliest to buy next and never bought."""
+    return recommendations.recommend(_star(spark, source_dir))
+
+
 def category_pair_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.category_pair_orders(_star(spark, source_dir))
 
