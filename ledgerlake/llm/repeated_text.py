@@ -17,17 +17,17 @@ are sorted by induction from a sample that depends on content alone:
    common prefixes, step by step down to the earliest start.  Neighbours that
    agree in ``size`` bytes are repeats of the first of them.
 4. *Common seeds.*  A passage that very many documents share has as many
-   suffixes at one seed.  Above a fixed number they aren't sorted: each string
-   that they represent is hashed, and an aggregation finds its first place.
+   suffixes at one seed.  Above a fixed number they are first split by more of the
+   text around the seed, round by round, until the groups are small or all equal.
 
-Equality of stretches and of strings at common seeds is judged by two 64-bit
-hashes; a task holds one partition of the other seeds at a time, and nothing is
+Equality of stretches is judged by two 64-bit hashes; a task holds one partition of the other seeds at a time, and nothing is
 collected to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -310,35 +310,39 @@ def _induce(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return induce
 
 
-def _strings(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Hash and start of every string of ``size`` bytes that the seeds represent."""
+def _split_common_seeds(rows: DataFrame, size: int, most_rows: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Repeated ranges at common seeds, and suffixes of smaller groups that are left to sort.
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "after", 50_000):
-            pieces = [b[::-1] + a for b, a in zip(batch.column("before").to_pylist(), batch.column("after").to_pylist())]
-            lengths = np.array([*map(len, pieces)])
-            counts = lengths - size + 1
-            row = np.repeat(np.arange(len(pieces)), counts)
-            step = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
-            at = (np.cumsum(lengths) - lengths)[row] + step
-            text = np.frombuffer(b"".join(pieces), np.uint8)
-            sums, back = byte_sums(text), inverse_powers(len(text))
-            string = mixed((sums[at + size] - sums[at]) * back[at]).view(np.int64)
-            seed, doc, key, place, most = (batch.column(n).to_numpy()[row] for n in ("seed", "doc", "text_key", "at", "most"))
-            arrays = [pa.array(values) for values in (seed, string, doc, key, place - most + step)]
-            yield pa.RecordBatch.from_arrays(arrays, ["seed", "string", "doc", "text_key", "start"])
-
-    return hashed
-
-
-def _repeats_at_common_seeds(suffixes: DataFrame, size: int) -> DataFrame:
-    """Ranges of the strings that also start earlier, without gathering the rows of a seed or string."""
-    strings = suffixes.mapInArrow(_strings(size), "seed long, string long, doc long, text_key long, start long")
-    found = strings.groupBy("seed", "string").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("places"))
-    # Stored, so that the join is between plain shuffles, where Spark splits a string with very many places.
-    firsts = stored(found.where("places > 1").select("seed", "string", "first"), "first-places")
-    later = strings.join(firsts, ["seed", "string"]).where("doc != first.doc or start != first.start")
-    return later.selectExpr("doc", "text_key", "start", f"start + {size} as end")
+    Each round halves the strings that a row represents, by how far they start
+    before the seed.  All strings of a half share more text around the seed, and
+    only rows that agree in it stay together.  Within such a group all but the
+    first of equal stretches are repeats, so one row of each goes on, as long as
+    there are others.  A row becomes two at most, and no task holds a group.
+    """
+    repeats, left = [], []
+    rows = rows.withColumn("nearest", F.lit(0))
+    width = 1 << (size - SEED).bit_length()
+    while width > 1 and not rows.isEmpty():
+        width //= 2
+        half = rows.withColumn("nearest", F.explode(F.array("nearest", F.col("nearest") + width)))
+        half = half.withColumn("furthest", F.least(F.col("nearest") + (width - 1), F.lit(size - SEED))).where("least <= furthest and most >= nearest")
+        half = half.withColumns({"most": F.least("most", "furthest"), "least": F.greatest("least", "nearest")})
+        half = half.withColumns({
+            "seed": F.expr(f"xxhash64(seed, nearest, substring(before, 1, nearest), substring(after, 1, {size} - furthest))"),
+            "before": F.expr("substring(before, 1, int(most))"),
+            "after": F.expr(f"substring(after, 1, int({size} - least))"),
+        }).drop("furthest")
+        half = stored(half.withColumn("stretch", F.xxhash64("most", "least", "before", "after")), "split-seeds")
+        firsts = stored(half.groupBy("seed", "stretch").agg(F.min(F.struct("doc", "at")).alias("first")), "first-stretches")
+        # Both sides of the joins are stored, so that Spark can split what very many rows share.
+        groups = stored(firsts.groupBy("seed").agg(F.count("*").alias("stretches")), "stretches")
+        half = half.join(firsts, ["seed", "stretch"])
+        later = F.expr("doc != first.doc or at != first.at")
+        repeats.append(half.where(later).selectExpr("doc", "text_key", "at - most as start", f"at - least + {size} as end"))
+        differing = half.where(~later).drop("stretch", "first").join(groups.where("stretches > 1"), "seed")
+        left.append(differing.where(F.col("stretches") <= most_rows).drop("stretches", "nearest"))
+        rows = stored(differing.where(F.col("stretches") > most_rows).drop("stretches"), "common-seeds")
+    return repeats, left
 
 
 def repeated_ranges(texts: DataFrame, size: int = 100, most_rows: int = SORTED) -> DataFrame:
@@ -362,13 +366,14 @@ def repeated_ranges(texts: DataFrame, size: int = 100, most_rows: int = SORTED)
     cut = texts.join(open_places, ["doc", "text_key"]).mapInArrow(
         _texts_at_seeds(size), f"seed long, {places}, common boolean, after binary, before binary"
     )
-    # Stored, as both kinds of seeds and the search for first places read them.
+    # Stored, as both kinds of seeds read them.
     suffixes = stored(cut, "seed-texts")
-    ordered = suffixes.where("not common").drop("common").repartition("seed").sortWithinPartitions("seed", "after")
+    repeats, left = _split_common_seeds(suffixes.where("common").drop("common"), size, most_rows)
+    sorted_rows = reduce(DataFrame.unionByName, left, suffixes.where("not common").drop("common"))
+    ordered = sorted_rows.repartition("seed").sortWithinPartitions("seed", "after")
     induced = ordered.mapInArrow(_induce(size), "doc long, text_key long, start long, end long")
-    common = _repeats_at_common_seeds(suffixes.where("common"), size)
     whole = compared.where("seed is null").selectExpr("doc", "text_key", "at - most as start", f"at - least + {size} as end")
-    return whole.unionAll(induced).unionAll(common).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return reduce(DataFrame.unionAll, repeats, whole.unionAll(induced)).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
 def _merged(ranges: list[dict]) -> list[tuple[int, int]]:
