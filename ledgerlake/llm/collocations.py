@@ -278,7 +278,7 @@ def phrase_counts(docs: DataFrame, often: int = 100) -> DataFrame:
 
     buckets = 1 + int(total / part) // BUCKET_WORDS
     packed = "bucket int, langs array<binary>, names binary, name_langs binary, words binary, least int, times binary"
-    routed = texts.mapInArrow(_route(buckets, hot), packed).repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    routed = texts.mapInArrow(_route(buckets, hot), packed).repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
     return routed.mapInArrow(_count(often), "lang string, phrase string, words long, times long")
 
 

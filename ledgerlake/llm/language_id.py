@@ -15,7 +15,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,18 +162,17 @@ def train(words: list[bytes], language: list[str], units: int = 8, steps: int =
     return LanguageTagger(tuple(languages), digest, weights)
 
 
-def learn_languages(labelled: DataFrame, max_documents: int = 8000, words_each: int = 40) -> LanguageTagger | None:
+def learn_languages(labelled: DataFrame, documents_each: int = 2000, words_each: int = 40) -> LanguageTagger | None:
     """Train on documents with ``text`` and ``lang``; None if there are none.
 
-    About ``max_documents`` documents, chosen by a hash of their texts, give up
-    to ``words_each`` words each, drawn from the whole text.  Only these words
-    reach Spark's driver.
+    Of each language at most ``documents_each`` different texts, chosen by a hash,
+    give up to ``words_each`` words each, drawn from the whole text.  Only these
+    words reach Spark's driver.
     """
-    known = labelled.where(r"lang is not null and text rlike '\\p{L}'").select("lang", "text")
-    total = known.count()
-    if not total:
-        return None
-    share = int(min(1.0, max_documents / total) * 1_000_000)
+    known = labelled.where(r"lang is not null and text rlike '\\p{L}'").select("lang", "text", F.xxhash64("text").alias("text_key"))
+    by_hash = Window.partitionBy("lang").orderBy("text_key")
+    least = known.select("lang", "text_key").distinct().withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents_each)
+    limits = least.groupBy("lang").agg(F.max("text_key").alias("limit"))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -182,9 +181,10 @@ def learn_languages(labelled: DataFrame, max_documents: int = 8000, words_each:
                 own = text.split()
                 places = np.random.default_rng(len(text)).integers(0, len(own), words_each) if len(own) > words_each else range(len(own))
                 words.append(b" ".join(own[at] for at in places))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(words, pa.binary())], ["lang", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("text_key"), pa.array(words, pa.binary())], ["lang", "text_key", "words"])
 
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).mapInArrow(draw, "lang string, words binary")
+    drawn = known.join(limits, "lang").where("text_key <= limit").select("lang", "text_key", "text").mapInArrow(draw, "lang string, text_key long, words binary")
+    chosen = drawn.groupBy("lang", "text_key").agg(F.min("words").alias("words"))
     rows = sorted((row.lang, word) for row in chosen.toLocalIterator() for word in bytes(row.words).split())
     if not rows:
         return None

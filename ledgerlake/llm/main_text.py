@@ -39,6 +39,8 @@ REGIONS = frozenset(
     "article aside body button canvas details dialog div dl fieldset figure footer form head header iframe main menu "
     "nav noscript object ol script section select style svg table td template textarea title ul video audio".split()
 )
+#: Elements that end the table cell before them.
+CELLS = frozenset("tbody td tfoot th thead tr".split())
 NEVER_TEXT = frozenset(
     "aside button canvas dialog head iframe menu nav noscript object script select style svg template textarea title video audio".split()
 )
@@ -53,6 +55,10 @@ MARKS = frozenset(
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that such names hold besides; any other word, as in ``share-price``, says that the name means something else.
+PLACES = frozenset(
+    "area bar block bottom box buttons container group icons inner item items left links list page panel right section site text top wrap wrapper".split()
+)
 COMMENTS = frozenset("comment comments disqus replies respond".split())
 #: Elements in which the main text is announced.
 LANDMARKS = frozenset("article main h1".split())
@@ -127,6 +133,8 @@ class _Lines(HTMLParser):
         elif tag == "p":
             self.heading = 0
         self.tags += 1
+        if tag in CELLS:
+            self.end_cell()
         if tag in REGIONS:
             _, never, regions, marks, article, _ = self.open[-1]
             named = dict(attrs)
@@ -143,6 +151,16 @@ class _Lines(HTMLParser):
         if tag in LANDMARKS and not self.open[-1].never:
             self.landmarks.append((tag, self.open[-1].marks))
 
+    def end_cell(self) -> None:
+        """Close the table cell that is open, as its end tag may be left out."""
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == "table":
+                break
+            if self.open[at].tag == "td":
+                self.heading, self.link = 0, self.open[at].link
+                del self.open[at:]
+                break
+
     @staticmethod
     def never_text(tag: str, attrs: dict[str, str | None], article: int) -> bool:
         if tag in NEVER_TEXT or tag == "footer" or tag == "header" and not article:
@@ -154,8 +172,9 @@ class _Lines(HTMLParser):
         """What speaks against text in an element; ``body`` and ``main`` hold the text whatever they are called."""
         if tag in ("body", "main"):
             return set()
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-        found = (COMMENTS if tag == "article" else MARKS).intersection(_WORDS.findall(names))
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+        words = (word for name in names if (MARKS | PLACES).issuperset(parts := _WORDS.findall(name)) for word in parts)
+        found = (COMMENTS if tag == "article" else MARKS).intersection(words)
         if tag == "form" or attrs.get("role") == "form" or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return {tag, *found}
         return set(found)

@@ -209,7 +209,7 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = 50
     share = int(min(1.0, max_labelled / total) * 1_000_000)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
     chosen = chosen.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "bad")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "bad")
     counted = with_counts(sample, ["bad"]).selectExpr("row.bad", *(f"{sql} as {name}" for name, sql in FEATURES.items()))
     table = counted.toPandas().sort_values([*FEATURES, "bad"], ignore_index=True)
     return learn_rules({name: table[name].to_numpy(float) for name in FEATURES}, table["bad"].to_numpy(bool))

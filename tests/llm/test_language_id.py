@@ -31,6 +31,16 @@ def test_held_out_documents(spark, data_dir):
     assert all(0 < r.score <= 1 for r in rows)
 
 
+def test_common_copies_and_rare_languages(spark):
+    # Made-up languages: two texts of which there are very many copies, and a third with one document.
+    rows = [("a", "ab ba baab " * 9)] * 9000 + [("b", "xy yx yxxy " * 9)] * 9000 + [("c", "mn nm nmmn " * 9)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    learned = languages.learn_languages(docs, documents_each=5)
+    assert learned.languages == ("a", "b", "c")
+    found = languages.identify(docs.distinct(), learned, ["lang"]).collect()
+    assert len(found) == 3 and all(r.lang_pred == r.row.lang for r in found)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "a"), (3, "12 34!", "b"), (None, "ab ba " * 9, "a"), (4, "xy yx " * 9, "b"), (4, "xy yx " * 9, None), (5, "xy" * 99_999, "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.monotonically_increasing_id())

@@ -1,5 +1,7 @@
 """Main text of pages that are made up for these tests."""
 
+from time import process_time
+
 from ledgerlake.llm.main_text import extract_main_text, main_text
 
 MENU = "<nav><ul><li><a href='/'>Home</a><li><a href='/b'>Shop</a></ul></nav>"
@@ -60,6 +62,18 @@ def test_text_around_the_main_region_is_kept():
     assert main_text(page(f"{links}{body}<div>All rights reserved</div>")).split("\n\n") == wanted
 
 
+def test_names_that_only_hold_such_a_word_are_text():
+    body = f"<article><p>{LONG}</p><div class='share-price'><p>{LONG}</p></div><section id='social-history'><p>{LONG}</p></section><div class='share-buttons'>Tell it</div></article>"
+    assert main_text(page(body)).split("\n\n") == [LONG.strip()] * 3
+
+
+def test_cells_without_end_tags_take_no_longer():
+    started = process_time()
+    text = main_text(page("<table>" + "<tr>" + "<td>some words in a cell" * 50_000 + "</table>"))
+    assert text.count("some words in a cell") == 50_000
+    assert process_time() - started < 10
+
+
 def test_broken_pages_end():
     for html in ("<!-- " * 20_000, "<a " * 20_000, "</div" * 20_000, "<" * 20_000):
         main_text("<p>x</p>" + html)

@@ -61,3 +61,5 @@ def test_odd_rows(spark):
     rows = rules.keep_good(docs, none).collect()
     assert sorted(r.kept for r in rows) == ["c", "d", "d"]
     assert rules.keep_good(docs.limit(0), none).count() == 0
+    labels = spark.createDataFrame([(3, 1), (4, 0)], "doc_id long, quality int")
+    assert rules.keep_good(docs.withColumn("bad", F.lit("x")).withColumn("quality", F.lit(0)), labels).where("bad = 'x'").count() > 0
