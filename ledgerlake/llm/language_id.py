@@ -183,7 +183,8 @@ def learn_languages(labelled: DataFrame, documents_each: int = 2000, words_each:
                 words.append(b" ".join(own[at] for at in places))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("text_key"), pa.array(words, pa.binary())], ["lang", "text_key", "words"])
 
-    drawn = known.join(limits, "lang").where("text_key <= limit").select("lang", "text_key", "text").mapInArrow(draw, "lang string, text_key long, words binary")
+    # One row per language is sent to all tasks; the texts stay where they are.
+    drawn = known.join(F.broadcast(limits), "lang").where("text_key <= limit").select("lang", "text_key", "text").mapInArrow(draw, "lang string, text_key long, words binary")
     chosen = drawn.groupBy("lang", "text_key").agg(F.min("words").alias("words"))
     rows = sorted((row.lang, word) for row in chosen.toLocalIterator() for word in bytes(row.words).split())
     if not rows:
