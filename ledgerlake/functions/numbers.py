@@ -17,6 +17,8 @@ from ._col import ColumnLike, as_col
 AMOUNT_DECIMAL = "decimal(26,10)"
 # Exact type for money summed over many rows (cents kept, 10^25 headroom).
 MONEY_DECIMAL = "decimal(38,2)"
+#: Prices from here on leave no room for the revenue in a money column.
+LARGEST_PRICE = 1e26
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _PLAIN_NUMBER = r"^([+-]?)0*([0-9]*)\.?([0-9]?)[0-9]*$"
@@ -103,12 +105,17 @@ def line_revenue(quantity: ColumnLike, price: ColumnLike) -> Column:
     """Quantity times price, rounded half away from zero to cents, exactly.
 
     A NULL price gives NULL revenue.  Returned as ``decimal(38,2)``.  A double
-    has at most 17 digits, so small prices need more decimals than large ones.
+    has at most 17 digits, so small prices need more decimals than large ones, and
+    those from 10^16 up have none.  From 10^26 up the revenue has no place in 38
+    digits, and the job fails with an error naming the price.
     """
     units, amount = as_col(quantity).cast("decimal(11,0)"), as_col(price)
     small = F.round(units * F.when(F.abs(amount) < 1e6, amount).cast("decimal(26,20)"), 2).cast(MONEY_DECIMAL)
-    large = F.round(units * exact_money(F.when(F.abs(amount) >= 1e6, amount)), 2).cast(MONEY_DECIMAL)
-    return F.coalesce(small, large)
+    size = F.abs(amount)
+    large = F.round(units * exact_money(F.when((size >= 1e6) & (size < 1e16), amount)), 2).cast(MONEY_DECIMAL)
+    whole = (units * F.when((size >= 1e16) & (size < LARGEST_PRICE), amount).cast("decimal(26,0)")).cast(MONEY_DECIMAL)
+    beyond = F.when(size >= LARGEST_PRICE, _out_of_range(amount.cast("string"), "price", MONEY_DECIMAL))
+    return F.coalesce(small, large, whole, beyond)
 
 
 def money_sum(c: ColumnLike) -> Column:

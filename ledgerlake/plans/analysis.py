@@ -15,6 +15,7 @@ from ..functions.numbers import AMOUNT_DECIMAL, money_sum, percentage, rounded_r
 from ..operators.pairs import basket_items, pair_counts
 from ..operators.periods import latest_quarter, max_anchor, trailing_months
 from ..operators.ranking import distributed_rank, top_n_per_group
+from ..session import checkpointed
 from .gold import FACT_COLUMNS, Star
 
 
@@ -184,15 +185,17 @@ def product_association_rules(star: Star, min_orders: int = 10) -> DataFrame:
 
     Support, confidence and lift for every ordered pair of different titles
     found together in at least ``min_orders`` baskets.  Baskets are reduced to
-    distinct (order, title) first, so repeated lines count once.
+    distinct (order, title) first, so repeated lines count once.  Titles in fewer
+    baskets than that can't be in a rule and are left out before pairs are built.
     """
     titled = star.fact_sales.select("order_id", "product_id").join(
         star.dim_products.select("product_id", "title"), "product_id"
     )
-    baskets = basket_items(titled, "order_id", "title").select("order_id", "title")
+    baskets = checkpointed(basket_items(titled, "order_id", "title").select("order_id", "title"))
     n_baskets = baskets.agg(F.count_distinct("order_id")).scalar()
-    holding = baskets.groupBy("title").agg(F.count(F.lit(1)).alias("_holding"))
-    together = pair_counts(baskets, "order_id", "title").where(F.col("baskets") >= min_orders)
+    holding = checkpointed(baskets.groupBy("title").agg(F.count(F.lit(1)).alias("_holding")).where(F.col("_holding") >= min_orders))
+    frequent = baskets.join(holding, "title", "left_semi")
+    together = pair_counts(frequent, "order_id", "title").where(F.col("baskets") >= min_orders)
     both_ways = together.select(
         F.col("item_1").alias("antecedent"), F.col("item_2").alias("consequent"), F.col("baskets").alias("orders_both")
     ).unionByName(

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import DOTTED_SHAPE, SLASHED_SHAPE, parse_order_date, parse_registration_date
-from ..functions.numbers import coerce_quantity, is_integer, is_number, lenient_amount, money_sum, repair_float_id, strict_long, to_double
+from ..functions.numbers import (
+    LARGEST_PRICE, coerce_quantity, is_integer, is_number, lenient_amount, money_sum, repair_float_id, strict_long, to_double,
+)
 from ..functions.text import blank_to_null, is_blank, swap_name_tokens, trim_text
 from ..session import checkpointed
 from ..sources.raw import FILE_POSITION, SOURCE_FILE
@@ -126,7 +128,7 @@ def _value_effects() -> dict[str, dict[str, Column]]:
             # A line may lack its order's number, but blank text is no number.
             "order_ref": F.when(F.col("order_ref").isNotNull() & ~is_integer("order_ref"), "fails"),
             "qty": F.when(~is_blank("qty"), quantity),
-            "price": _amount_effect("price"),
+            "price": F.when(F.abs(lenient_amount("price", strict=False)) >= LARGEST_PRICE, "fails").otherwise(_amount_effect("price")),
         },
     }
 

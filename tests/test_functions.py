@@ -148,6 +148,14 @@ def test_large_and_small_amounts(spark):
         one_column(spark, ["1e999"]).select(lenient_amount("s")).collect()
 
 
+def test_revenue_of_very_large_prices(spark):
+    values = ["9999999999999998", "1e16", "-12345678901234567000", "9e25"]
+    got = one_column(spark, values).select(line_revenue(F.lit(3), lenient_amount("s")).cast("string")).collect()
+    assert [r[0] for r in got] == ["29999999999999994.00", "30000000000000000.00", "-37037036703703701000.00", "270000000000000000000000000.00"]
+    with pytest.raises(Exception, match="price does not fit"):
+        one_column(spark, ["1e26"]).select(line_revenue(F.lit(1), lenient_amount("s"))).collect()
+
+
 def test_percentages_of_very_large_wholes(spark):
     df = spark.createDataFrame([("12345678901234567890123.45", "24691357802469135780246.90")], "p string, w string")
     ratio = percentage(F.col("p").cast("decimal(38,2)"), F.col("w").cast("decimal(38,2)"))
