@@ -17,7 +17,9 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +27,7 @@ from ..functions.dates import month_start
 from ..functions.numbers import MONEY_DECIMAL
 from ..plans import gold, silver
 from ..sources.raw import FILE_POSITION, RAW_TABLES, SOURCE_FILE
-from .first_occurrence import BATCH_COLUMN, FirstOccurrenceSink, read_batches, write_batch_partition
+from .first_occurrence import BATCH_COLUMN, first_occurrences, read_batches, write_batch_partition
 
 
 FACT_SCHEMA = T.StructType(
@@ -62,11 +64,14 @@ def read_export_stream(spark: SparkSession, folder: str, name: str, files_per_ba
     )
 
 
-def _run(stream: DataFrame, sink, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
-    query.awaitTermination()
+def _append(stream: DataFrame, path: str, checkpoint: str, rows: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Store ``rows`` of each batch of ``stream`` at ``path`` until nothing more has arrived."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(rows(batch), path, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(sink)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_order_lines_to_fact(
@@ -82,27 +87,25 @@ def stream_order_lines_to_fact(
         typed = silver.silver_order_items(kept_lines, products)
         return gold.fact_sales(typed, orders)
 
-    sink = FirstOccurrenceSink(
-        seen_path=f"{target}/seen_lines", key="item_ref", publish=publish, out_path=f"{target}/fact_sales"
-    )
-    _run(read_export_stream(spark, lines_folder, "order_items"), sink, f"{target}/_checkpoint_lines")
+    lines = first_occurrences(read_export_stream(spark, lines_folder, "order_items"), "item_ref")
+    _append(lines, f"{target}/fact_sales", f"{target}/_checkpoint_lines", publish)
     return read_batches(spark, f"{target}/fact_sales", FACT_SCHEMA).select(*gold.FACT_COLUMNS)
 
 
 def stream_dedupe_orders(spark: SparkSession, orders_folder: str, target: str) -> DataFrame:
     """Pass each raw order number on once; returns the passed-on headers so far."""
-    sink = FirstOccurrenceSink(seen_path=f"{target}/orders_once", key="order_ref")
-    _run(read_export_stream(spark, orders_folder, "orders"), sink, f"{target}/_checkpoint_orders")
+    orders = first_occurrences(read_export_stream(spark, orders_folder, "orders"), "order_ref")
+    _append(orders, f"{target}/orders_once", f"{target}/_checkpoint_orders")
     return read_batches(spark, f"{target}/orders_once", _text_schema("orders")).drop(BATCH_COLUMN)
 
 
 def stream_monthly_revenue(spark: SparkSession, fact_folder: str, target: str) -> DataFrame:
     """Keep monthly revenue and distinct orders current as fact files arrive.
 
-    A streaming aggregation keeps per (month, order) revenue in the state
-    store (exact, no watermark, so late rows are never dropped).  Each batch
-    appends its updated groups as a change-log partition; the monthly view
-    takes the newest version of each (month, order) and rolls them up.
+    One query adds up each batch's revenue per month.  A second one counts the
+    orders that a month hadn't seen before, which the state store remembers
+    without a time limit, so late rows are never dropped.  Both store one row per
+    month and batch, and the monthly view is their sum.
     """
     facts = (
         spark.readStream.schema(FACT_SCHEMA)
@@ -110,33 +113,15 @@ def stream_monthly_revenue(spark: SparkSession, fact_folder: str, target: str) -
         .option("recursiveFileLookup", "true")
         .parquet(fact_folder)
     )
-    per_order = (
-        facts.where(F.col("date").isNotNull())
-        .groupBy(month_start("date").alias("month"), "order_id")
-        .agg(F.sum(F.col("revenue").cast(MONEY_DECIMAL)).alias("revenue"))
-    )
-    changes = f"{target}/month_order_changes"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, changes, batch_id)
-
-    query = (
-        per_order.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{target}/_checkpoint_monthly")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return monthly_from_changes(read_batches(spark, changes, per_order.schema))
-
-
-def monthly_from_changes(changes: DataFrame) -> DataFrame:
-    """(month, revenue, orders) from the newest version of each (month, order)."""
-    newest = Window.partitionBy("month", "order_id").orderBy(F.col(BATCH_COLUMN).desc())
-    current = changes.withColumn("_v", F.row_number().over(newest)).where("_v = 1")
-    return (
-        current.groupBy("month")
-        .agg(F.sum("revenue").cast("double").alias("revenue"), F.count(F.lit(1)).alias("orders"))
-        .orderBy("month")
-    )
+    dated = facts.where(F.col("date").isNotNull()).withColumn("month", month_start("date"))
+    revenue = F.sum(F.col("revenue").cast(MONEY_DECIMAL)).alias("revenue")
+    orders = F.count("order_id").alias("orders")
+    new_orders = dated.select("month", "order_id").dropDuplicates()
+
+    revenue_path, orders_path = f"{target}/month_revenue", f"{target}/month_orders"
+    _append(dated.select("month", "revenue"), revenue_path, f"{target}/_checkpoint_revenue", lambda batch: batch.groupBy("month").agg(revenue))
+    _append(new_orders, orders_path, f"{target}/_checkpoint_orders", lambda batch: batch.groupBy("month").agg(orders))
+
+    per_month = read_batches(spark, revenue_path, T.StructType.fromDDL(f"month date, revenue {MONEY_DECIMAL}")).groupBy("month").agg(revenue)
+    counted = read_batches(spark, orders_path, T.StructType.fromDDL("month date, orders long")).groupBy("month").agg(F.sum("orders").alias("orders"))
+    return per_month.join(counted, "month").select("month", F.col("revenue").cast("double").alias("revenue"), "orders").orderBy("month")

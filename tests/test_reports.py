@@ -169,3 +169,12 @@ def test_product_repeat_rate_counts_orders_not_lines(spark):
     star = star_of(spark, fact)
     got = sorted(tuple(r) for r in analysis.product_repeat_rate(star).collect())
     assert got == [(5, 3, 1, 33.33), (6, 1, 0, 0.0)]
+
+
+def test_user_sql_leaves_the_callers_views_alone(spark):
+    spark.sql("select 1 mine").createOrReplaceTempView("orders")
+    sales = {"orders": spark.sql("select 7L order_id"), "dim_extra": spark.sql("select 8L id")}
+    found = reports.sql_report(spark, sales, "with o as (select * from orders) select order_id, id from o, dim_extra")
+    assert spark.table("orders").columns == ["mine"] and not spark.catalog.tableExists("dim_extra")
+    assert [tuple(r) for r in found.collect()] == [(7, 8)]
+    spark.catalog.dropTempView("orders")

@@ -1,6 +1,7 @@
 """Streams over batches that leave nothing to store, with a restart after each."""
 
-from ledgerlake.streaming.jobs import stream_dedupe_orders, stream_monthly_revenue, stream_order_lines_to_fact
+from ledgerlake.streaming.first_occurrence import first_occurrences
+from ledgerlake.streaming.jobs import read_export_stream, stream_dedupe_orders, stream_monthly_revenue, stream_order_lines_to_fact
 
 ORDERS = "order_ref string, customer_name string, store_ref string, order_date string, status string"
 LINES = "item_ref string, order_ref string, product string, qty string, price string"
@@ -37,3 +38,33 @@ def test_monthly_revenue_without_dated_sales_is_empty(spark, scratch_dir):
         spark.sql(f"select {row.format(date)}").write.parquet(f"{scratch_dir}/arriving/{number}")
         found = stream_monthly_revenue(spark, f"{scratch_dir}/arriving", f"{scratch_dir}/target").collect()
         assert [r.revenue for r in found] == wanted
+
+
+def test_months_count_an_order_once_however_late_its_lines_arrive(spark, scratch_dir):
+    fact = "cast(id as long) item_id, {} order_id, 1L customer_id, 1L product_id, 2L store_id, date'{}' date, 1 quantity, {}D price, {}D revenue"
+    batches = [(5, "2024-03-05", 2.5), (6, "2024-04-01", 1.25), (5, "2024-03-31", 4), (7, "2024-03-01", 0.1)]
+    for number, (order, date, price) in enumerate(batches):
+        spark.range(2).selectExpr(*fact.format(f"{order}L", date, price, price).split(", ")).coalesce(1).write.parquet(f"{scratch_dir}/arriving/{number}")
+        found = stream_monthly_revenue(spark, f"{scratch_dir}/arriving", f"{scratch_dir}/target").collect()
+    assert [(r.month.month, r.revenue, r.orders) for r in found] == [(3, 13.2, 2), (4, 2.5, 1)]
+
+
+def test_the_first_row_of_a_key_wins_within_a_batch_of_many_files(spark, scratch_dir):
+    rows = [(str(n % 50), "A B", "1.0", "2024-01-01", f"row {n}") for n in range(400)]
+    for part in range(2):
+        spark.createDataFrame(rows[part * 200 :][:200], ORDERS).coalesce(1).write.parquet(f"{scratch_dir}/arriving/{part}")
+    stream = read_export_stream(spark, f"{scratch_dir}/arriving", "orders", files_per_batch=2)
+    seen = []
+    query = first_occurrences(stream, "order_ref").writeStream.outputMode("update").foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+    query.option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sorted((r.order_ref, r.status) for r in seen) == sorted((str(n), f"row {n}") for n in range(50))
+
+
+def test_a_batch_reads_no_earlier_keys(spark, scratch_dir):
+    arrive(spark, scratch_dir, 0, [("7", "A B", "1.0", "2024-01-01", "new")], ORDERS)
+    stream = first_occurrences(read_export_stream(spark, f"{scratch_dir}/arriving", "orders"), "order_ref")
+    query = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: batch.count())
+    query = query.option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    progress = query.recentProgress[0]
+    assert len(progress["sources"]) == 1 and progress["stateOperators"][0]["numRowsTotal"] == 1
