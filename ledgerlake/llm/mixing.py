@@ -1,12 +1,12 @@
 """Mix sources to target weights by entropy balancing.
 
-Every document gets a rate, the number of times that the mix takes it.  Among
-all rates that give each source its target of words, those with the least
-relative entropy to taking everything once are exponentials of the constrained
-measures.  Here these are a document's words and, so that a source's short and
-long documents keep their proportion, the document itself.  Newton's method
-solves the convex dual: each iteration sums the measures under the present
-rates over all documents, in Spark, for all sources at once.
+Every document gets a rate, the number of times that the mix takes it.  The
+rates meet constraints on words: each source gives its target, and words lie
+in documents as long as in the corpus, though sources differ in length and the
+weights favour some of them.  Among all such rates, those with the least
+relative entropy to a constant rate per source are exponentials of a
+document's length.  Newton's method solves the convex dual: each iteration sums
+tilted lengths over all documents, in Spark, for all sources at once.
 
 Rates are then rounded to whole copies: a document's hash decides on its last
 copy, and one threshold per source brings the words taken next to the target.
@@ -14,6 +14,7 @@ copy, and one threshold per source brings the words taken next to the target.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -65,40 +66,43 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], most_repeats:
     return leveled.select("source", "source_size", "n_docs", F.least(F.col("limit"), level * F.col("weight")).alias("target"))
 
 
-def _rate(size: str = "size") -> str:
-    return f"exp(per_doc + per_word * {size} / mean_size)"
+def _length(mean_size: float) -> str:
+    """A document's length on a scale from -1 to 1, on which ``mean_size`` words are 0."""
+    return f"(size - {mean_size!r}D) / (size + {mean_size!r}D)"
 
 
-def balance(histogram: DataFrame, targets: DataFrame, tolerance: float = 1e-6, most_iterations: int = 60) -> DataFrame:
-    """Solve for the multipliers ``per_doc`` and ``per_word`` of each source.
+def balance(histogram: DataFrame, targets: DataFrame, most_repeats: int, tolerance: float = 1e-6, most_iterations: int = 30) -> tuple[DataFrame, str]:
+    """``scale`` and ``tilt`` of each source with words, and the SQL expression of a document's rate by them.
 
-    ``histogram`` counts the documents of each ``source`` and ``size``.
+    ``histogram`` counts the documents of each ``source`` and ``size``.  Sources are
+    tilted less, the nearer their target is to the limit of ``most_repeats``, and
+    the tilt stops where a rate could pass that limit.  So each source meets its
+    target in any case, and the lengths are kept as far as the limit permits.
     """
-    solved = targets.where("source_size > 0 and target > 0").withColumns({
-        "mean_size": F.expr("source_size / n_docs"),
-        "share": F.expr("target / source_size"),
-        "per_doc": F.lit(0.0),
-        "per_word": F.lit(0.0),
-    })
-    names = solved.columns
+    words, docs = targets.agg(F.sum("source_size"), F.sum("n_docs")).first()
+    length = _length((words or 1) / (docs or 1))
+    limit = math.log(most_repeats) / 2
+    free = f"greatest(0, least(1, ln({most_repeats} * source_size / target) / {2 * limit!r}D))" if limit else "0"
+    open_sources = targets.where("source_size > 0 and target > 0").selectExpr("source", "target", f"cast({free} as double) as leeway")
+    joined = histogram.alias("h").join(open_sources.alias("s"), F.expr("h.source <=> s.source")).where("size > 0")
+    lengths = stored(joined.selectExpr("s.*", "size * docs as words", f"{length} as length"), "mixing-lengths")
+
+    def tilted(pull: float) -> DataFrame:
+        mass = f"words * exp({pull!r}D * leeway * length)"
+        moments = [F.expr(f"sum({mass} * {x})").alias(name) for name, x in (("m0", "1"), ("m1", "length"), ("m2", "length * length"))]
+        return lengths.groupBy("source", "target", "leeway").agg(*moments, F.expr("sum(words * length)").alias("present"))
+
+    pull = 0.0
     for _ in range(most_iterations):
-        joined = histogram.alias("h").join(solved.alias("s"), F.expr("h.source <=> s.source")).select("s.*", "size", "docs")
-        rates = joined.withColumn("rate", F.expr(f"docs * {_rate()}")).withColumn("x", F.expr("size / mean_size"))
-        sums = rates.groupBy(*names).agg(*(F.expr(f"sum(rate * {x})").alias(name) for name, x in (("m0", "1"), ("m1", "x"), ("m2", "x * x"))))
-        # Both gradients, and the step that the matrix of second derivatives gives; without a spread of sizes, one multiplier does.
-        sums = sums.withColumns({"g0": F.expr("share * n_docs - m0"), "g1": F.expr("share * n_docs - m1"), "det": F.expr("m0 * m2 - m1 * m1")})
-        spread = F.expr("det > 1e-9 * m0 * m2")
-        step0 = F.when(spread, F.expr("try_divide(m2 * g0 - m1 * g1, det)")).otherwise(F.expr("g0 / m0"))
-        step1 = F.when(spread, F.expr("try_divide(m0 * g1 - m1 * g0, det)")).otherwise(0.0)
-        # Long steps are shortened, which keeps the rates finite.
-        sums = sums.withColumns({"step0": step0, "step1": step1}).withColumn("short", F.expr("least(1, 1 / greatest(abs(step0), abs(step1), 1e-300))"))
-        moved = {"per_doc": F.expr("per_doc + short * step0"), "per_word": F.expr("per_word + short * step1")}
-        solved = stored(sums.withColumns(moved).withColumn("miss", F.expr("abs(g1) / (share * n_docs)")).select(*names, "miss"), "mixing-rates")
-        worst = solved.agg(F.max("miss")).first()[0]
-        solved = solved.select(names)
-        if worst is None or worst < tolerance:
+        excess, slope = tilted(pull).selectExpr("sum(target * m1 / m0 - present)", "sum(target * leeway * (m2 / m0 - m1 * m1 / (m0 * m0)))").first()
+        if not slope or slope < 1e-12 * words or abs(excess) < tolerance * words:
             break
-    return solved
+        # Rounded, so that the order of the sums doesn't show in the rates.
+        moved = round(min(limit, max(-limit, pull - excess / slope)), 9)
+        if moved == pull:
+            break
+        pull = moved
+    return tilted(pull).selectExpr("source", "target / m0 as scale", f"{pull!r}D * leeway as tilt"), f"scale * exp(tilt * {length})"
 
 
 def mix_sources(docs: DataFrame, keep: list[str], weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
@@ -113,9 +117,13 @@ def mix_sources(docs: DataFrame, keep: list[str], weights: tuple[float, ...] = (
     histogram = stored(sizes.groupBy("source", "size").agg(F.count("*").alias("docs")), "size-histogram")
     totals = histogram.groupBy("source").agg(F.expr("sum(size * docs)").alias("source_size"), F.sum("docs").alias("n_docs"))
     targets = stored(source_targets(totals, weights, most_repeats), "source-targets")
-    rates = balance(histogram, targets)
+    rates, rate_of_size = balance(histogram, targets, most_repeats)
+    solved = stored(
+        targets.alias("g").join(rates.alias("r"), F.expr("g.source <=> r.source"), "left").select("g.source", "source_size", "target", "scale", "tilt"),
+        "mixing-rates",
+    )
 
-    rate = F.expr(f"least({float(most_repeats)}, {_rate()})")
+    rate = F.expr(f"least({float(most_repeats)}, {rate_of_size})")
     chance = F.expr("pmod(xxhash64(doc_id, 17), 1048576) / 1048576")
     # The higher, the sooner a document gets one copy more than its whole ones.
     rank = F.floor((F.col("rate") - F.floor("rate") - chance + 1) * (BINS // 2)).cast("int")
@@ -126,26 +134,28 @@ def mix_sources(docs: DataFrame, keep: list[str], weights: tuple[float, ...] = (
         return joined.select("d.*", *columns).withColumn("rate", rate).withColumn("rank", rank)
 
     steps = (
-        rated(sizes, rates)
+        rated(sizes, solved)
         .groupBy("source", "rank", "target")
         .agg(F.sum("size").alias("words"), F.expr("sum(size * floor(rate))").alias("whole"))
     )
     by_source = Window.partitionBy("source")
-    taken = F.sum("whole").over(by_source) + F.sum("words").over(by_source.orderBy(F.desc("rank")))
+    from_top = by_source.orderBy(F.desc("rank"))
     none = F.sum("whole").over(by_source)
-    thresholds = (
-        steps.where("target is not null")
-        .withColumns({"miss": F.abs(F.col("target") - taken), "miss_without": F.abs(F.col("target") - none)})
-        .groupBy("source")
-        .agg(F.min(F.struct("miss", "rank")).alias("best"), F.min("miss_without").alias("without"))
-        .select("source", F.when(F.col("without") <= F.col("best.miss"), BINS + 1).otherwise(F.col("best.rank")).alias("threshold"))
+    taken = none + F.sum("words").over(from_top)
+    # The step with the most words may be left out, so that no long document stands between the mix and its target.
+    longest = F.max(F.struct("words", "rank")).over(from_top)
+    choices = steps.where("rank is not null").withColumns({"taken": taken, "longest": longest, "miss_without": F.abs(F.col("target") - none)})
+    best = F.least(
+        F.expr("struct(abs(target - taken) as miss, rank, -1 as left_out)"),
+        F.expr("struct(abs(target - taken + longest.words) as miss, rank, longest.rank as left_out)"),
     )
-    solved = rates.alias("r").join(thresholds.alias("t"), F.expr("r.source <=> t.source")).select("r.*", "threshold").drop("target", "source_size")
-    settings = stored(
-        targets.alias("g").join(solved.alias("r"), F.expr("g.source <=> r.source"), "left").select("g.source", "g.source_size", "g.target", "mean_size", "per_doc", "per_word", "threshold"),
-        "source-settings",
+    thresholds = (
+        choices.groupBy("source")
+        .agg(F.min(best).alias("best"), F.min("miss_without").alias("without"))
+        .select("source", F.when(F.col("without") <= F.col("best.miss"), BINS + 1).otherwise(F.col("best.rank")).alias("threshold"), "best.left_out")
     )
-    copies = F.least(F.lit(most_repeats), F.floor("rate") + (F.col("rank") >= F.col("threshold")).cast("int"))
+    settings = stored(solved.alias("s").join(thresholds.alias("t"), F.expr("s.source <=> t.source"), "left").select("s.*", "threshold", "left_out"), "source-settings")
+    copies = F.least(F.lit(most_repeats), F.floor("rate") + F.expr("rank >= threshold and rank != left_out").cast("int"))
     return rated(with_words(docs, keep), settings).select(
         "row", "size", "source_size", "target",
         F.when((F.col("size") > 0) & F.col("rate").isNotNull(), copies).otherwise(0).cast("int").alias("copies"),

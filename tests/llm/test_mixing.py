@@ -3,7 +3,10 @@
 import random
 from collections import defaultdict
 
-from ledgerlake.llm.mixing import mix_sources, mixed_documents
+import numpy as np
+import pytest
+
+from ledgerlake.llm.mixing import balance, mix_sources, mixed_documents
 
 
 def plain_targets(sizes, weights=(1, 2, 3), most=3):
@@ -54,3 +57,40 @@ def test_odd_rows(spark):
     assert {r.target for r in mixed_documents(docs).collect()} <= {3, 4, 5}
     assert mix_sources(docs.limit(0), ["doc_id"]).count() == 0
     assert mixed_documents(docs.where("doc_id < 3")).count() == 0
+
+
+@pytest.mark.parametrize("moved, within_limit", [(0.04, True), (0.2, False)])
+def test_rates_keep_the_targets_and_the_length_of_documents(spark, moved, within_limit):
+    rng = np.random.default_rng(5)
+    docs = [(source, int(size)) for source, mean in (("long", 6), ("mixed", 5), ("short", 4)) for size in rng.lognormal(mean, 1, 400) + 1]
+    table = spark.createDataFrame(docs, "source string, size long")
+    source, size = np.array([s for s, _ in docs]), np.array([float(n) for _, n in docs])
+    total = {s: size[source == s].sum() for s in ("long", "mixed", "short")}
+    wanted = {"long": (1 - moved) * total["long"], "mixed": total["mixed"], "short": total["short"] + moved * total["long"]}
+    targets = spark.createDataFrame([(s, int(total[s]), 400, float(wanted[s])) for s in total], "source string, source_size long, n_docs long, target double")
+    settings, rate = balance(table.groupBy("source", "size").count().withColumnRenamed("count", "docs"), targets, 3, 1e-9)
+    rates = {(r.source, r.size): r.rate for r in table.join(settings, "source").selectExpr("source", "size", f"{rate} as rate").collect()}
+    found = np.array([rates[key] for key in docs])
+
+    length = (size - size.mean()) / (size + size.mean())
+    for s in total:
+        assert np.isclose((found * size)[source == s].sum(), wanted[s])
+    constant = np.array([wanted[s] / total[s] for s in source])
+    shift = [abs(((rate - 1) * size * length).sum()) / size.sum() for rate in (constant, found)]
+    assert shift[0] > 1e-3 and shift[1] < (1e-7 if within_limit else shift[0])
+    assert found.max() <= 3 and all(np.ptp(found[source == s]) > 0.01 for s in total)
+
+    # The same dual, solved by halving an interval.
+    leeway = np.array([min(1, np.log(3 * total[s] / wanted[s]) / np.log(3)) for s in source])
+    low, high = -np.log(3) / 2, np.log(3) / 2
+    for _ in range(60):
+        pull = (low + high) / 2
+        tilted = np.exp(pull * leeway * length)
+        plain = tilted * np.array([wanted[s] / (tilted * size)[source == s].sum() for s in total])[np.searchsorted(sorted(total), source)]
+        low, high = (low, pull) if ((plain - 1) * size * length).sum() > 0 else (pull, high)
+    assert np.allclose(found, plain, rtol=1e-6)
+
+
+def test_one_copy_at_most_takes_every_document_once(spark):
+    docs = spark.createDataFrame([(n, "w " * (n + 1), "ab"[n % 2]) for n in range(20)], "doc_id long, text string, source string")
+    assert [r.copies for r in mix_sources(docs, ["doc_id"], (1,), 1).collect()] == [1] * 20
