@@ -8,7 +8,9 @@ always an id of the same group).  Labels only fall, and the loop ends when a
 round changes none, so chains of any length are followed; the jump makes a
 chain of length n settle in about log n rounds instead of n.  Each round is
 two grouped minimums (partial aggregation keeps a hot value cheap) and three
-joins.  The labels before the jump are cached, since the jump reads them
+joins.  The least label per value is checkpointed, so that both sides of its join
+come straight from a shuffle and AQE can split a value that very many ids share.
+The labels before the jump are cached, since the jump reads them
 twice; the labels after it are checkpointed to the shared folder every round,
 so lineage stays short and a lost executor recomputes one round at most.
 """
@@ -44,7 +46,7 @@ def connected_labels(edges: DataFrame, node: str, value: str) -> DataFrame:
         .checkpoint(eager=True)
     )
     while True:
-        by_value = links.join(labels, node).groupBy(value).agg(F.min("label").alias("value_label"))
+        by_value = links.join(labels, node).groupBy(value).agg(F.min("label").alias("value_label")).checkpoint()
         offered = links.join(by_value, value).groupBy(node).agg(F.min("value_label").alias("offered"))
         updated = (
             labels.join(offered, node, "left")
