@@ -43,15 +43,15 @@ def recommend(star: Star, wanted: int = 5) -> DataFrame:
     Customers with no known number and products without a title take no part.
     There are fewer rows only where fewer such titles were ever sold.
     """
-    bought = checkpointed(first_purchases(star))
+    bought = checkpointed(star.with_members(first_purchases(star)))
     # Titles new on one day come in an order that differs between customers but not between runs.
     order = Window.partitionBy("customer_id").orderBy(F.col("date").asc_nulls_last(), F.xxhash64("customer_id", "product"), "product")
-    steps = checkpointed(bought.select("customer_id", "product", F.lead("product").over(order).alias("next"), F.row_number().over(order).alias("number")))
+    steps = checkpointed(bought.select("customer_id", "members", "product", F.lead("product").over(order).alias("next"), F.row_number().over(order).alias("number")))
 
-    buyers = bought.groupBy("product").agg(F.count("*").alias("buyers"))
+    buyers = bought.groupBy("product").agg(F.sum("members").alias("buyers"))
     popular = checkpointed(global_positions(buyers, [F.desc("buyers"), F.col("product")], "popular_rank"))
 
-    counts = steps.where("next is not null").groupBy("product", "next").agg(F.count("*").alias("times"))
+    counts = steps.where("next is not null").groupBy("product", "next").agg(F.sum("members").alias("times"))
     followed = checkpointed(counts.groupBy("product").agg(F.sum("times").cast("double").alias("followed")))
     total = followed.agg(F.sum("followed")).first()[0] or 0.0
     follows = counts.groupBy("next").agg((F.sum("times") / F.lit(max(total, 1.0))).alias("part"), F.sum("times").cast("double").alias("follows"))
@@ -80,4 +80,5 @@ def recommend(star: Star, wanted: int = 5) -> DataFrame:
     candidates = after.select("customer_id", "product", "score").unionByName(general).groupBy("customer_id", "product").agg(F.max("score").alias("score"))
     new = candidates.join(bought.select("customer_id", "product"), ["customer_id", "product"], "left_anti")
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
-    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted).select("customer_id", "rank", "product", "score")
+    ranked = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted)
+    return star.for_each_customer(ranked.select("customer_id", "rank", "product", "score"))
