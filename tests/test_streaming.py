@@ -68,3 +68,11 @@ def test_a_batch_reads_no_earlier_keys(spark, scratch_dir):
     query.awaitTermination()
     progress = query.recentProgress[0]
     assert len(progress["sources"]) == 1 and progress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_months_add_a_sale_for_each_customer_who_shares_it(spark, scratch_dir):
+    row = "1L item_id, 5L order_id, 1L customer_id, 1L product_id, 2L store_id, date'2024-03-05' date, 1 quantity, 2.5D price, 2.5D revenue"
+    spark.sql(f"select {row}, 3L copies").write.parquet(f"{scratch_dir}/arriving/0")
+    spark.sql(f"select {row}").write.parquet(f"{scratch_dir}/arriving/1")
+    found = stream_monthly_revenue(spark, f"{scratch_dir}/arriving", f"{scratch_dir}/target").collect()
+    assert [(r.revenue, r.orders) for r in found] == [(10.0, 1)]
