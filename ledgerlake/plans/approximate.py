@@ -18,7 +18,8 @@ from ..functions.dates import month_start
 from ..functions.numbers import money_sum
 from ..operators.pairs import basket_items
 from ..session import checkpointed
-from .gold import Star
+from .buyers import COPIES
+from .gold import Star, line_count
 from .reports import product_pairs, trailing_customer_totals
 
 # Relative standard deviation for HyperLogLog++: well inside a 5% error bound.
@@ -69,7 +70,8 @@ def approx_top_product_pairs(star: Star, k: int = 10, sample_fraction: float = 0
     reach the mark with any other are left out before the self-join.  Returns
     (product_1, product_2, co_occurrences).
     """
-    fact = checkpointed(star.fact_sales.select("order_id", "product_id").where("product_id is not null"))
+    columns = [c for c in ("order_id", "product_id", COPIES) if c in star.fact_sales.columns]
+    fact = checkpointed(star.fact_sales.select(*columns).where("product_id is not null"))
     titles = star.dim_products.select("product_id", "title")
 
     def only(chosen: DataFrame) -> Star:
@@ -82,7 +84,7 @@ def approx_top_product_pairs(star: Star, k: int = 10, sample_fraction: float = 0
     counts = [row["co_occurrences"] for row in product_pairs(only(named), k).collect()]
     mark = counts[-1] if len(counts) == k else 0
 
-    squares = basket_items(fact, "order_id", "product_id").groupBy("product_id").agg(F.sum(F.col("lines") * F.col("lines")).alias("_s"))
+    squares = basket_items(fact, "order_id", "product_id", line_count(fact)).groupBy("product_id").agg(F.sum(F.col("lines") * F.col("lines")).alias("_s"))
     weights = checkpointed(squares.join(titles, "product_id").groupBy("title").agg(F.sum(F.sqrt("_s")).alias("weight")))
     heaviest = weights.agg(F.max("weight")).first()[0] or 0.0
     return product_pairs(only(weights.where(F.col("weight") * heaviest >= mark * (1 - 1e-9)).select("title")), k)
