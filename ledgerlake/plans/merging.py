@@ -24,9 +24,11 @@ from ..session import checkpointed
 from ..sources.partitions import PartitionedTables
 from ..sources.raw import RAW_TABLES, SOURCE_FILE
 from . import gold, silver
-from .warehouse import GOLD_NAMES, RAW_NAMES, Warehouse
+from .buyers import COPIES, buyer_groups, buyer_orders
+from .warehouse import GOLD_NAMES, RAW_NAMES, Warehouse, with_all_customers
 
 ARRIVED = "arrived"
+STORED_ORDER_COLUMNS = (*silver.ORDER_COLUMNS, COPIES)
 
 
 def content_key(raw: Mapping[str, DataFrame]) -> str:
@@ -51,11 +53,11 @@ class MergedWarehouse:
         """The tables after the last merge.  The fact also has its partition column, ``sale_quarter``."""
         tables = PartitionedTables(self.spark, self.root)
         columns = {"customers": silver.CUSTOMER_COLUMNS, "stores": silver.STORE_COLUMNS, "products": silver.PRODUCT_COLUMNS,
-                   "orders": silver.ORDER_COLUMNS, "order_items": silver.ORDER_ITEM_COLUMNS}
-        return Warehouse(
+                   "orders": STORED_ORDER_COLUMNS, "order_items": silver.ORDER_ITEM_COLUMNS}
+        return with_all_customers(
             bronze={name: tables.read(f"bronze/{name}").drop(ARRIVED) for name in RAW_NAMES},
-            silver={name: tables.read(f"silver/{name}").select(*columns[name]) for name in RAW_NAMES},
-            gold={name: tables.read(f"gold/{name}").drop(ARRIVED) for name in GOLD_NAMES},
+            silver_tables={name: tables.read(f"silver/{name}").select(*columns[name]) for name in RAW_NAMES},
+            gold_tables={name: tables.read(f"gold/{name}").drop(ARRIVED) for name in GOLD_NAMES},
         )
 
     def merge(self, raw: Mapping[str, DataFrame]) -> bool:
@@ -85,10 +87,13 @@ class MergedWarehouse:
             whole = tables.write(f"silver/{name}", rows.select("*", arrived), ARRIVED)
             tables.write(f"gold/{dimension}", whole.where(F.col(ARRIVED) == arrived), ARRIVED)
 
+        # A further name or row of a number also changes who shares the sales under its earlier names.
+        customers = tables.read("silver/customers")
+        named = customers.join(added["customers"].select("customer_id").distinct(), "customer_id", "left_semi").select("name")
         orders = self._resolve(
-            tables, "orders", raw, bronze, added["customers"].select("name"),
+            tables, "orders", raw, bronze, named,
             F.array(swap_name_tokens("customer_name"), trim_text("customer_name")),
-            lambda rows: silver.resolved_orders(rows, tables.read("silver/customers")), silver.ORDER_COLUMNS,
+            lambda rows: buyer_orders(rows, customers, buyer_groups(customers), "order_ref", SOURCE_FILE), STORED_ORDER_COLUMNS,
         )
         lines = self._resolve(
             tables, "order_items", raw, bronze, added["products"].select("title"),
