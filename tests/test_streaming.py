@@ -76,3 +76,11 @@ def test_months_add_a_sale_for_each_customer_who_shares_it(spark, scratch_dir):
     spark.sql(f"select {row}").write.parquet(f"{scratch_dir}/arriving/1")
     found = stream_monthly_revenue(spark, f"{scratch_dir}/arriving", f"{scratch_dir}/target").collect()
     assert [(r.revenue, r.orders) for r in found] == [(10.0, 1)]
+
+
+def test_the_fact_keeps_a_line_once_for_all_who_share_its_order(spark, scratch_dir):
+    products = spark.createDataFrame([(1, "Tea")], "product_id long, title string")
+    orders = spark.sql("select 5L order_id, 1L customer_id, 2L store_id, date'2024-01-02' order_date, 'new' status, 3L copies")
+    arrive(spark, scratch_dir, 0, [("2", "5", "Tea", "3", "2.5")], LINES)
+    found = stream_order_lines_to_fact(spark, f"{scratch_dir}/arriving", orders, products, f"{scratch_dir}/target").collect()
+    assert [(r.revenue, r.copies) for r in found] == [(7.5, 3)]
