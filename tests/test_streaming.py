@@ -1,7 +1,9 @@
 """Streams over batches that leave nothing to store, with a restart after each."""
 
+from pathlib import Path
+
 from ledgerlake.streaming.first_occurrence import first_occurrences
-from ledgerlake.streaming.jobs import read_export_stream, stream_dedupe_orders, stream_monthly_revenue, stream_order_lines_to_fact
+from ledgerlake.streaming.jobs import STATE_STORE, read_export_stream, stream_dedupe_orders, stream_monthly_revenue, stream_order_lines_to_fact
 
 ORDERS = "order_ref string, customer_name string, store_ref string, order_date string, status string"
 LINES = "item_ref string, order_ref string, product string, qty string, price string"
@@ -84,3 +86,10 @@ def test_the_fact_keeps_a_line_once_for_all_who_share_its_order(spark, scratch_d
     arrive(spark, scratch_dir, 0, [("2", "5", "Tea", "3", "2.5")], LINES)
     found = stream_order_lines_to_fact(spark, f"{scratch_dir}/arriving", orders, products, f"{scratch_dir}/target").collect()
     assert [(r.revenue, r.copies) for r in found] == [(7.5, 3)]
+
+
+def test_the_keys_seen_are_kept_on_disk_and_the_session_as_it_was(spark, scratch_dir):
+    arrive(spark, scratch_dir, 0, [("7", "A B", "1.0", "2024-01-01", "new")], ORDERS)
+    stream_dedupe_orders(spark, f"{scratch_dir}/arriving", f"{scratch_dir}/target")
+    assert "RocksDBStateStoreProvider" in Path(f"{scratch_dir}/target/_checkpoint_orders/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
