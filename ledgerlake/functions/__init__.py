@@ -11,6 +11,7 @@ from .numbers import (
     coerce_quantity,
     lenient_amount,
     line_revenue,
+    line_revenue_amount,
     money_sum,
     percentage,
     rounded_ratio,
@@ -27,6 +28,7 @@ __all__ = [
     "is_blank",
     "lenient_amount",
     "line_revenue",
+    "line_revenue_amount",
     "money_sum",
     "month_start",
     "parse_order_date",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_order_date, parse_registration_date
-from ..functions.numbers import coerce_quantity, lenient_amount, line_revenue, repair_float_id
+from ..functions.numbers import coerce_quantity, lenient_amount, line_revenue_amount, repair_float_id
 from ..functions.text import blank_to_null, status_label, swap_name_tokens
 from ..sources.raw import FILE_POSITION
 from .silver import resolved_order_items, resolved_orders
@@ -49,7 +49,7 @@ def line_quantities(raw_items: DataFrame) -> DataFrame:
 
 def line_revenues(raw_items: DataFrame) -> DataFrame:
     typed = raw_items.select(_pos(), coerce_quantity("qty").alias("quantity"), lenient_amount("price").alias("price"))
-    return typed.select("file_position", "quantity", "price", line_revenue("quantity", "price").cast("double").alias("revenue"))
+    return typed.select("file_position", "quantity", "price", line_revenue_amount("quantity", "price").alias("revenue"))
 
 
 def status_labels(raw_orders: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from ledgerlake.functions import (
     coerce_quantity,
     lenient_amount,
     line_revenue,
+    line_revenue_amount,
     parse_order_date,
     parse_registration_date,
     percentage,
@@ -45,6 +46,19 @@ def test_revenue_rounds_half_away_from_zero_exactly(spark):
     assert got == [1.01, 1.01, -2.5, None]
 
 
+def test_revenue_amounts_equal_the_exact_revenue(spark):
+    prices = [0.335, 1.005, 19.99, -0.07, 0.0, 1e-7, 999999.99, 90071992547409.93, 1e15, None]
+    df = spark.createDataFrame([(q, p) for q in (-1, 0, 3, 2**31 - 1) for p in prices], "q int, p double")
+    for amount, exact in df.select(line_revenue_amount("q", "p"), line_revenue("q", "p").cast("double")).collect():
+        assert repr(amount) == repr(exact)
+
+
+def test_quantities_round_alike_in_short_and_long_text(spark):
+    values = ["2.4999999999999", "2.49999999999999999", "-0.5", "-0.50000000000000000", "2.5e0", "0.49999999999999"]
+    got = [r[0] for r in one_column(spark, values).select(coerce_quantity("s")).collect()]
+    assert got == [2, 2, -1, -1, 3, 0]
+
+
 def test_swapped_names_keep_two_tokens(spark):
     values = ["Lee Kim", "A B C", "", None, "Solo", " Lee Kim", "Åsa Öberg"]
     got = [r[0] for r in one_column(spark, values).select(swap_name_tokens("s")).collect()]
